@@ -244,3 +244,101 @@ def ontario_latest_case_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 def ontario_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five-section report, written from one scan; returns its counts."""
     return write_report(spark, _lines(spark, tables_dir), session.fresh_folder(spark, "ontario-report"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# These parse quotes differently from the jobs: the line is cut at every
+# double quote, commas inside the odd (quoted) pieces are protected, and
+# the rest splits on commas.  An odd number of quotes marks an unterminated
+# quote.  Field i of the layout is f[i + 1].
+
+_RECORDS_CTE = """
+WITH q AS (SELECT line_id, file_name, line_no, received_at, line, string_split(line, '"') AS parts
+           FROM ontario_case_lines WHERE line_no > 1),
+p AS (SELECT *, len(parts) % 2 = 1 AS quotes_ok,
+             list_transform(string_split(array_to_string(list_transform(range(1, len(parts) + 1),
+                 lambda i: CASE WHEN i % 2 = 0 THEN replace(parts[i], ',', chr(1)) ELSE parts[i] END), ''), ','),
+                 lambda x: replace(x, chr(1), ',')) AS f
+      FROM q),
+r AS (SELECT * FROM p WHERE quotes_ok)
+"""
+
+
+def _ranked_sql(key: str, need: int) -> str:
+    return _RECORDS_CTE + f"""
+, c AS (SELECT {key} AS k, count(*)::BIGINT AS n FROM r WHERE len(f) >= {need} GROUP BY 1)
+SELECT n, list_sort(list(k)) AS members FROM c GROUP BY n ORDER BY n"""
+
+
+ONTARIO_CASES_BY_OUTCOME_SQL = _ranked_sql("f[9]", 9)
+ONTARIO_CASES_BY_GENDER_SQL = _ranked_sql("f[7]", 7)
+ONTARIO_CASES_BY_ACQUISITION_SQL = _ranked_sql("f[8]", 8)
+ONTARIO_CASES_BY_CITY_SQL = _ranked_sql("f[14]", 14)
+ONTARIO_CASES_BY_AGE_GROUP_SQL = _ranked_sql("f[6]", 6)
+ONTARIO_ACQUISITION_JOB_SQL = ONTARIO_CASES_BY_ACQUISITION_SQL
+
+_PROFILE_CTE = _RECORDS_CTE + """
+, k AS (SELECT f FROM r WHERE len(f) >= 14),
+prof AS (SELECT dimension, category, count(*)::BIGINT AS n FROM (
+  SELECT 'gender' AS dimension, f[7] AS category FROM k UNION ALL SELECT 'outcome', f[9] FROM k UNION ALL
+  SELECT 'city', f[14] FROM k UNION ALL SELECT 'age_group', f[6] FROM k UNION ALL
+  SELECT 'acquisition', f[8] FROM k) GROUP BY 1, 2)
+"""
+
+ONTARIO_CASE_PROFILE_SQL = _PROFILE_CTE + "SELECT dimension, category, n FROM prof"
+ONTARIO_REPORT_JOB_SQL = ONTARIO_CASE_PROFILE_SQL
+
+ONTARIO_SHARE_WITHIN_DIMENSION_SQL = _PROFILE_CTE + """
+SELECT dimension, category, n, (n * 100 / sum(n) OVER (PARTITION BY dimension))::DOUBLE AS pct FROM prof"""
+
+_PCT_TEXT = ("CASE WHEN {p} IS NULL THEN NULL ELSE substr(regexp_replace(regexp_replace("
+             "({p})::DECIMAL(38,12)::VARCHAR, '0+$', ''), '\\.$', ''), 1, 6) || ' %' END")
+
+ONTARIO_CASE_DASHBOARD_SQL = _PROFILE_CTE + """
+, d AS (SELECT * FROM prof WHERE dimension <> 'acquisition' AND NOT (dimension = 'age_group' AND category = '')),
+s AS (SELECT dimension, category, n,
+             CASE WHEN dimension = 'age_group' THEN NULL
+                  ELSE (n * 100 / sum(n) OVER (PARTITION BY dimension))::DOUBLE END AS pct FROM d)
+SELECT dimension, category, n, pct, """ + _PCT_TEXT.format(p="pct") + " AS pct_text FROM s"
+
+ONTARIO_GENDER_OUTCOME_COUNTS_SQL = _RECORDS_CTE + """
+SELECT f[7] AS gender, f[9] AS outcome, count(*)::BIGINT AS n FROM r WHERE len(f) >= 9 GROUP BY 1, 2"""
+
+_CITY_CTE = _RECORDS_CTE + """
+, c AS (SELECT f[14] AS city, count(*)::BIGINT AS n FROM r WHERE len(f) >= 14 GROUP BY 1),
+s AS (SELECT city, n, (n * 100 / sum(n) OVER ())::DOUBLE AS pct FROM c)
+"""
+
+CITY_SHARE_OF_TOTAL_SQL = _CITY_CTE + "SELECT city, n, pct FROM s"
+
+PERCENT_TEXT_SQL = _CITY_CTE + "SELECT city, pct, " + _PCT_TEXT.format(p="pct") + " AS pct_text FROM s"
+
+NONBLANK_AGE_GROUPS_SQL = _RECORDS_CTE + """
+SELECT f[6] AS age_group, count(*)::BIGINT AS n FROM r WHERE len(f) >= 6 AND f[6] <> '' GROUP BY 1"""
+
+ONTARIO_OUTCOME_SHARE_BY_AGE_GROUP_SQL = _RECORDS_CTE + """
+, c AS (SELECT f[6] AS age_group, f[9] AS outcome, count(*)::BIGINT AS n FROM r WHERE len(f) >= 9 GROUP BY 1, 2)
+SELECT age_group, outcome, n, (n * 100 / sum(n) OVER (PARTITION BY age_group))::DOUBLE AS pct FROM c"""
+
+ONTARIO_WEEKLY_CASES_BY_CITY_SQL = _RECORDS_CTE + """
+, d AS (SELECT try_strptime(f[3], '%Y-%m-%d')::DATE AS reported, f[14] AS city FROM r WHERE len(f) >= 14)
+SELECT (reported - (isodow(reported) - 1)::INTEGER) AS week_start, city, count(*)::BIGINT AS n
+FROM d WHERE reported IS NOT NULL GROUP BY 1, 2"""
+
+READ_ONTARIO_CASES_SQL = _RECORDS_CTE + """
+SELECT line_id, f[1] AS row_id, f[6] AS age_group, f[7] AS gender, f[8] AS acquisition, f[9] AS outcome,
+       f[12] AS unit_name, f[14] AS city FROM r WHERE len(f) >= 14"""
+
+ONTARIO_LINE_QUARANTINE_SQL = _RECORDS_CTE + """
+SELECT line_id, file_name, line_no, len(f)::INTEGER AS n_fields,
+       CASE WHEN NOT quotes_ok THEN 'bad_quote' WHEN len(f) < 18 THEN 'short' ELSE 'long' END AS reason
+FROM p WHERE NOT quotes_ok OR len(f) <> 18"""
+
+ONTARIO_LATEST_CASE_LINES_SQL = _RECORDS_CTE + """
+, k AS (SELECT TRY_CAST(f[1] AS BIGINT) AS row_id, line_id, received_at, f[9] AS outcome, f[14] AS city
+        FROM r WHERE len(f) >= 14 AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL)
+SELECT row_id, arg_max(line_id, (received_at, line_id)) AS line_id,
+       arg_max(received_at, (received_at, line_id)) AS received_at,
+       arg_max(outcome, (received_at, line_id)) AS outcome, arg_max(city, (received_at, line_id)) AS city,
+       count(*)::BIGINT AS copies
+FROM k GROUP BY row_id"""

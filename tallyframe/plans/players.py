@@ -156,3 +156,65 @@ def mean_player_age_by_nationality(spark: SparkSession, tables_dir: str) -> Data
 def approx_median_value_by_nationality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median ok value in thousands per nationality."""
     return median_values(_records(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Field i of the layout is f[i + 1].
+
+_PRICED_CTE = r"""
+WITH r AS (SELECT line_id, file_name, line_no, string_split(line, ',') AS f FROM player_lines WHERE line_no > 1),
+k AS (SELECT line_id, file_name, line_no, f[4] AS age, f[6] AS nationality, f[10] AS club, f[12] AS v
+      FROM r WHERE len(f) >= 12),
+s AS (SELECT *, substr(v, 1, 1) AS currency,
+        CASE WHEN length(v) <= 1 THEN 'malformed' WHEN length(v) = 2 THEN 'zero'
+             WHEN right(v, 1) IN ('K', 'M') AND regexp_full_match(substr(v, 2, length(v) - 2), '[0-9]+(\.[0-9]+)?')
+                  THEN 'ok'
+             WHEN right(v, 1) IN ('K', 'M') THEN 'malformed' ELSE 'unknown_suffix' END AS status
+      FROM k),
+m AS (SELECT *, CASE WHEN status = 'ok' THEN (CAST(substr(v, 2, length(v) - 2) AS DECIMAL(30,9))
+                          * CASE WHEN right(v, 1) = 'M' THEN 1000 ELSE 1 END)::DECIMAL(18,3)
+                     WHEN status = 'zero' THEN 0::DECIMAL(18,3) END AS amount_k
+      FROM s)
+"""
+
+PLAYERS_BY_NATIONALITY_SQL = r"""
+WITH r AS (SELECT string_split(line, ',') AS f FROM player_lines WHERE line_no > 1),
+c AS (SELECT f[6] AS k, count(*)::BIGINT AS n FROM r WHERE len(f) >= 12 GROUP BY 1)
+SELECT n, list_sort(list(k)) AS members FROM c GROUP BY n ORDER BY n"""
+PLAYERS_BY_NATIONALITY_JOB_SQL = PLAYERS_BY_NATIONALITY_SQL
+
+VALUATION_BY_NATIONALITY_SQL = _PRICED_CTE + """
+SELECT nationality, currency, sum(amount_k)::DOUBLE AS total_k FROM m WHERE status = 'ok' GROUP BY 1, 2"""
+
+VALUATION_INCLUDING_ZERO_SQL = _PRICED_CTE + """
+SELECT nationality, currency, sum(amount_k)::DOUBLE AS total_k FROM m WHERE status IN ('ok', 'zero') GROUP BY 1, 2"""
+
+VALUATION_BY_CURRENCY_SQL = _PRICED_CTE + """
+SELECT currency, count(*)::BIGINT AS players, sum(amount_k)::DOUBLE AS total_k FROM m WHERE status = 'ok' GROUP BY 1"""
+
+CLUB_VALUE_TOTALS_SQL = _PRICED_CTE + """
+SELECT club, currency, sum(amount_k)::DOUBLE AS total_k FROM m WHERE status = 'ok' GROUP BY 1, 2"""
+
+VALUATION_RANKING_SQL = _PRICED_CTE + """
+, t AS (SELECT nationality || ' -> Valuation at : ' || currency || ' [units] -> K' AS label, sum(amount_k) AS total
+        FROM m WHERE status = 'ok' GROUP BY nationality, currency)
+SELECT total::DOUBLE AS total_k, list_sort(list(label)) AS members FROM t GROUP BY total ORDER BY total"""
+VALUATION_BY_NATIONALITY_JOB_SQL = VALUATION_RANKING_SQL
+
+NATIONALITY_VALUE_SHARE_SQL = _PRICED_CTE + """
+, t AS (SELECT nationality, sum(amount_k)::DOUBLE AS total_k FROM m WHERE status = 'ok' AND currency = '€'
+        GROUP BY 1),
+p AS (SELECT nationality, total_k, total_k * 100 / sum(total_k) OVER () AS pct FROM t)
+SELECT nationality, total_k, pct, substr(regexp_replace(regexp_replace(pct::DECIMAL(38,12)::VARCHAR, '0+$', ''),
+       '\\.$', ''), 1, 6) || ' %' AS pct_text FROM p"""
+
+PLAYER_VALUE_STATUS_SQL = _PRICED_CTE + "SELECT line_id, nationality, v AS value, status FROM m"
+
+PLAYER_VALUE_THOUSANDS_SQL = _PRICED_CTE + "SELECT line_id, v AS value, currency, status, amount_k FROM m"
+
+PLAYER_VALUE_QUARANTINE_SQL = _PRICED_CTE + """
+SELECT line_id, file_name, line_no, v AS value, status FROM m WHERE status IN ('malformed', 'unknown_suffix')"""
+
+MEAN_PLAYER_AGE_BY_NATIONALITY_SQL = _PRICED_CTE + """
+SELECT nationality, count(*)::BIGINT AS players, avg(TRY_CAST(age AS BIGINT))::DOUBLE AS mean_age
+FROM m WHERE TRY_CAST(age AS BIGINT) IS NOT NULL GROUP BY 1"""

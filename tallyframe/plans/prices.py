@@ -156,3 +156,30 @@ def price_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price lines that cannot be typed, written to their own table."""
     out = session.fresh_folder(spark, "price-quarantine")
     return write_table(price_problems(tables.price_lines(spark, tables_dir)), out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_HIGHS_CTE = r"""
+WITH r AS (SELECT line_id, file_name, string_split(line, ',') AS f FROM price_lines WHERE line_no > 1),
+h AS (SELECT regexp_replace(regexp_replace(file_name, '^prices/', ''), '\.csv$', '') AS symbol,
+             try_strptime(f[1], '%m/%d/%Y')::DATE AS trade_date, CAST(f[3] AS DOUBLE) AS high
+      FROM r WHERE len(f) >= 3 AND regexp_full_match(f[3], '[0-9]+(\.[0-9]+)?')
+        AND try_strptime(f[1], '%m/%d/%Y') IS NOT NULL)
+"""
+
+DATES_BY_HIGH_SQL = _HIGHS_CTE + """
+SELECT symbol, high, list_sort(list(trade_date)) AS dates FROM h GROUP BY 1, 2 ORDER BY 1, 2"""
+DATES_BY_HIGH_JOB_SQL = DATES_BY_HIGH_SQL
+
+HIGH_FREQUENCY_SQL = _HIGHS_CTE + "SELECT symbol, high, count(*)::BIGINT AS n FROM h GROUP BY 1, 2"
+
+HIGH_FREQUENCY_BUCKETS_SQL = _HIGHS_CTE + """
+, c AS (SELECT symbol, high, count(*)::BIGINT AS n FROM h GROUP BY 1, 2)
+SELECT symbol, n, list_sort(list(high)) AS members FROM c GROUP BY 1, 2 ORDER BY 1, 2"""
+
+DATES_JOINED_BY_HIGH_SQL = _HIGHS_CTE + """
+SELECT symbol, high, string_agg(strftime(trade_date, '%m/%d/%Y'), '' ORDER BY trade_date) AS joined
+FROM h GROUP BY 1, 2"""
+
+PRICES_SORTED_SQL = _HIGHS_CTE + "SELECT symbol, high, trade_date FROM h ORDER BY 1, 2, 3"

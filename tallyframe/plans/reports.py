@@ -35,3 +35,26 @@ def bucket_report_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def case_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard table from pasted bucket reports, with shares of each report's total."""
     return report_dashboard(tables.report_texts(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MEMBERS_CTE = r"""
+WITH rec AS (SELECT report_id, section, unnest(regexp_split_to_array(body, '<>|\n')) AS r FROM report_texts),
+parts AS (SELECT report_id, section, TRY_CAST(split_part(r, chr(9), 1) AS BIGINT) AS n,
+                 list_filter(string_split(substr(r, strpos(r, chr(9)) + 1), ', '), lambda x: x <> '') AS m
+          FROM rec WHERE r <> '' AND strpos(r, chr(9)) > 0),
+mem AS (SELECT report_id, section, n, unnest(CASE WHEN len(m) = 0 THEN [''] ELSE m END) AS member
+        FROM parts WHERE n IS NOT NULL)
+"""
+
+PARSE_BUCKET_REPORTS_SQL = _MEMBERS_CTE + "SELECT report_id, section, n, member FROM mem"
+
+CASE_DASHBOARD_JOB_SQL = _MEMBERS_CTE + r"""
+, d AS (SELECT * FROM mem WHERE NOT (section = 'Age group' AND member = '')),
+s AS (SELECT report_id, section, member AS category, n,
+             CASE WHEN section = 'Age group' THEN NULL
+                  ELSE (n * 100 / sum(n) OVER (PARTITION BY report_id))::DOUBLE END AS pct FROM d)
+SELECT report_id, section, category, n, pct,
+       CASE WHEN pct IS NULL THEN NULL ELSE substr(regexp_replace(regexp_replace(pct::DECIMAL(38,12)::VARCHAR,
+       '0+$', ''), '\.$', ''), 1, 6) || ' %' END AS pct_text FROM s"""

@@ -110,3 +110,49 @@ def toronto_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines too short for a 17-field record, written to their own table."""
     out = session.fresh_folder(spark, "toronto-quarantine")
     return write_table(short_lines(_lines(spark, tables_dir)), out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Field i of the layout is f[i + 1] in DuckDB's one-based lists.
+
+_RECORDS_CTE = """
+WITH r AS (SELECT line_id, string_split(line, ',') AS f FROM toronto_case_lines WHERE line_no > 1)
+"""
+
+
+def _ranked_sql(key: str, need: int) -> str:
+    return _RECORDS_CTE + f"""
+, c AS (SELECT {key} AS k, count(*)::BIGINT AS n FROM r WHERE len(f) >= {need} GROUP BY 1)
+SELECT n, list_sort(list(k)) AS members FROM c GROUP BY n ORDER BY n"""
+
+
+TORONTO_CASES_BY_OUTCOME_SQL = _ranked_sql("f[11]", 11)
+TORONTO_CASES_BY_GENDER_SQL = _ranked_sql("f[10]", 10)
+TORONTO_AREA_BUCKETS_BY_COUNT_SQL = _ranked_sql("f[5]", 5)
+TORONTO_CASES_BY_AREA_SQL = _ranked_sql("f[4] || ' : ' || f[5]", 5)
+TORONTO_CASES_BY_AREA_OUTCOME_SQL = _ranked_sql("f[4] || ' : ' || f[5] || ' >> ' || f[11]", 11)
+TORONTO_CASES_BY_GENDER_OUTCOME_SQL = _ranked_sql("f[10] || ' with status => ' || f[11]", 11)
+
+TORONTO_CASE_LABELS_SQL = _RECORDS_CTE + """
+SELECT line_id, f[4] || ' : ' || f[5] AS area, f[4] || ' : ' || f[5] || ' >> ' || f[11] AS area_outcome,
+       f[10] || ' with status => ' || f[11] AS gender_outcome
+FROM r WHERE len(f) >= 11"""
+
+TORONTO_CASE_PROFILE_SQL = _RECORDS_CTE + """
+, k AS (SELECT f FROM r WHERE len(f) >= 11)
+SELECT dimension, category, count(*)::BIGINT AS n FROM (
+  SELECT 'outbreak' AS dimension, f[2] AS category FROM k UNION ALL
+  SELECT 'age_group', f[3] FROM k UNION ALL SELECT 'neighbourhood', f[4] FROM k UNION ALL
+  SELECT 'source', f[6] FROM k UNION ALL SELECT 'gender', f[10] FROM k UNION ALL
+  SELECT 'outcome', f[11] FROM k) GROUP BY 1, 2"""
+
+READ_TORONTO_CASES_SQL = _RECORDS_CTE + """
+SELECT line_id, f[1] AS case_id, f[4] AS neighbourhood, f[5] AS fsa, f[10] AS gender, f[11] AS outcome
+FROM r WHERE len(f) >= 11"""
+
+TORONTO_LINE_QUARANTINE_SQL = """
+SELECT line_id, file_name, line_no, len(string_split(coalesce(line, ''), ','))::INTEGER AS n_fields,
+       'short' AS reason
+FROM toronto_case_lines WHERE line_no > 1 AND len(string_split(coalesce(line, ''), ',')) < 17"""
+
+TORONTO_OUTCOME_JOB_SQL = TORONTO_CASES_BY_OUTCOME_SQL

@@ -138,3 +138,54 @@ def write_key_value_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = session.fresh_folder(spark, "word-counts-text")
     write_key_values(word_counts(spark, tables_dir), out, "word", "n")
     return spark.read.text(out).withColumnRenamed("value", "line")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes the same rows as the job of the same name, by a
+# different route (DuckDB's regular expressions and list functions), and is
+# used to test the jobs.
+
+_WORDS_CTE = r"""
+WITH tok AS (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM text_lines),
+wc AS (SELECT translate(token, '?*[],.!:-'';', '') AS word, count(*)::BIGINT AS n FROM tok GROUP BY 1)
+"""
+
+WORD_COUNTS_SQL = _WORDS_CTE + "SELECT word, n FROM wc"
+
+WORD_FREQUENCY_BUCKETS_SQL = _WORDS_CTE + "SELECT n, list_sort(list(word)) AS members FROM wc GROUP BY n ORDER BY n"
+
+AVG_WORD_LENGTH_BY_INITIAL_SQL = r"""
+WITH tok AS (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM text_lines)
+SELECT substr(token, 1, 1) AS initial, avg(length(token))::DOUBLE AS avg_length FROM tok GROUP BY 1
+"""
+
+WORD_COUNTS_BY_DOCUMENT_SQL = r"""
+WITH tok AS (SELECT file_name, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM text_lines)
+SELECT file_name, translate(token, '?*[],.!:-'';', '') AS word, count(*)::BIGINT AS n FROM tok GROUP BY 1, 2
+"""
+
+TOP_WORDS_SQL = _WORDS_CTE + """
+SELECT rank, word, n FROM (
+  SELECT (row_number() OVER (ORDER BY n DESC, word))::INTEGER AS rank, word, n FROM wc) WHERE rank <= 100
+"""
+
+_TOKENS_CTE = r"""
+WITH l AS (SELECT line_id, regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM text_lines),
+t AS (SELECT line_id, unnest(range(1, len(toks) + 1))::INTEGER AS pos, unnest(toks) AS token FROM l)
+"""
+
+LINE_TOKENS_SQL = _TOKENS_CTE + "SELECT line_id, pos, token FROM t"
+
+STRIPPED_TOKENS_SQL = _TOKENS_CTE + "SELECT line_id, pos, token, translate(token, '?*[],.!:-'';', '') AS word FROM t"
+
+TOKEN_INITIAL_LENGTH_SQL = _TOKENS_CTE + """
+SELECT line_id, pos, token, substr(token, 1, 1) AS initial, length(token)::BIGINT AS length FROM t
+"""
+
+WRITE_KEY_VALUE_TEXT_SQL = _WORDS_CTE + "SELECT word || chr(9) || n::VARCHAR AS line FROM wc"
+
+READ_KEY_VALUE_TEXT_SQL = _WORDS_CTE + "SELECT word AS key, n AS value FROM wc"
+
+WORD_COUNT_JOB_SQL = WORD_FREQUENCY_BUCKETS_SQL
+
+WORD_LENGTH_BY_INITIAL_JOB_SQL = AVG_WORD_LENGTH_BY_INITIAL_SQL
