@@ -12,24 +12,44 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than the cluster has.
+
+    A small file stored as one row group is read by one task, which would
+    then tokenize or parse every line alone.  Hashing on the unique line key
+    is deterministic, so a retried task sees the same rows.  On large inputs
+    the scan already has at least as many partitions as cores and this is a
+    no-op, so no shuffle is added where the data is big.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
+def line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of raw lines, spread over the cluster's cores."""
+    return spread(read_table(spark, tables_dir, name), "line_id")
+
+
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+    return line_table(spark, tables_dir, "text_lines")
 
 
 def toronto_case_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "toronto_case_lines")
+    return line_table(spark, tables_dir, "toronto_case_lines")
 
 
 def ontario_case_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ontario_case_lines")
+    return line_table(spark, tables_dir, "ontario_case_lines")
 
 
 def player_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "player_lines")
+    return line_table(spark, tables_dir, "player_lines")
 
 
 def price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "price_lines")
+    return line_table(spark, tables_dir, "price_lines")
 
 
 def report_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
