@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyframe import session
 from tallyframe.functions.fields import csv_well_formed, split_plain, CSV_FIELD
-from tallyframe.functions.text import strip_punctuation, token_array
 from tallyframe.operators import aggregate
 from tallyframe.plans import players, prices, words
-from tallyframe.sources.key_values import bucket_text_lines, key_value_lines, read_key_values, write_key_values
+from tallyframe.sources.key_values import bucket_text_lines, read_key_values, write_key_values
 from tallyframe.sources.lines import read_numbered_lines, read_text
 from tallyframe.sources.records import PLAYER_FIELDS
 from tallyframe.sources.tables_out import write_table
@@ -145,5 +144,5 @@ def dates_by_high(spark: SparkSession, input_path: str, output_path: str, quaran
 
 __all__ = [
     "line_table", "word_count", "word_length_by_initial", "toronto_outcome", "ontario_acquisition",
-    "players_by_nationality", "valuation", "dates_by_high", "key_value_lines",
+    "players_by_nationality", "valuation", "dates_by_high",
 ]

@@ -342,3 +342,20 @@ SELECT row_id, arg_max(line_id, (received_at, line_id)) AS line_id,
        arg_max(outcome, (received_at, line_id)) AS outcome, arg_max(city, (received_at, line_id)) AS city,
        count(*)::BIGINT AS copies
 FROM k GROUP BY row_id"""
+
+OUTCOME_COUNTS_SQL = _RECORDS_CTE + """
+SELECT f[9] AS outcome, count(*)::BIGINT AS n FROM r WHERE len(f) >= 9 GROUP BY 1"""
+
+ON_TIME_WEEKLY_CASES_SQL = _RECORDS_CTE + """
+, d AS (SELECT try_strptime(f[3], '%Y-%m-%d')::DATE AS reported, f[14] AS city, received_at
+        FROM r WHERE len(f) >= 14),
+w AS (SELECT (reported - (isodow(reported) - 1)::INTEGER) AS week_start, city, received_at FROM d
+      WHERE reported IS NOT NULL)
+SELECT week_start, city, count(*)::BIGINT AS n FROM w
+WHERE received_at < week_start::TIMESTAMP + INTERVAL 21 DAY GROUP BY 1, 2"""
+
+DASHBOARD_SHARES_SQL = _PROFILE_CTE + """
+, d AS (SELECT * FROM prof WHERE dimension <> 'acquisition' AND NOT (dimension = 'age_group' AND category = ''))
+SELECT dimension, category, n,
+       CASE WHEN dimension = 'age_group' THEN NULL
+            ELSE (n * 100 / sum(n) OVER (PARTITION BY dimension))::DOUBLE END AS pct FROM d"""

@@ -218,3 +218,7 @@ SELECT line_id, file_name, line_no, v AS value, status FROM m WHERE status IN ('
 MEAN_PLAYER_AGE_BY_NATIONALITY_SQL = _PRICED_CTE + """
 SELECT nationality, count(*)::BIGINT AS players, avg(TRY_CAST(age AS BIGINT))::DOUBLE AS mean_age
 FROM m WHERE TRY_CAST(age AS BIGINT) IS NOT NULL GROUP BY 1"""
+
+VALUATION_WITH_PLAYERS_SQL = _PRICED_CTE + """
+SELECT nationality, currency, sum(amount_k)::DOUBLE AS total_k, count(*)::BIGINT AS players
+FROM m WHERE status = 'ok' GROUP BY 1, 2"""
