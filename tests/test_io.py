@@ -50,6 +50,7 @@ def test_word_count_job(spark, scratch):
         jobs.word_count(spark, src, os.path.join(scratch, "counts"), os.path.join(scratch, "ranked2"))
 
 
+# Made-up case records for the test.
 def test_upsert_keeps_latest_and_is_idempotent(spark, scratch):
     schema = "row_id bigint, line_id bigint, received_at timestamp_ntz, outcome string, city string"
     import datetime as dt

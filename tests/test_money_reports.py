@@ -10,6 +10,7 @@ from tallyframe.sources.bucket_reports import parse_bucket_reports
 
 from conftest import lines_df
 
+# Made-up player values for the test, including deliberately broken amounts.
 MONEY = [("A", "€16.1M", "ok", Decimal("16100.000")), ("B", "€16M", "ok", Decimal("16000.000")),
          ("B", "€100K", "ok", Decimal("100.000")), ("B", "£50K", "ok", Decimal("50.000")),
          ("C", "€0", "zero", Decimal("0.000")), ("C", "€5", "zero", Decimal("0.000")),

@@ -12,6 +12,7 @@ def fields_of(spark, line, expr):
     return spark.createDataFrame([(line,)], "line string").select(expr(F.col("line")).alias("f")).first().f
 
 
+# Made-up record lines for the test, including deliberately broken quoting.
 @pytest.mark.parametrize("line,plain,proper,legacy", [
     ("1,,c", ["1", "", "c"], ["1", "", "c"], ["1", "", "c"]),
     ('1,"a,b",c', ["1", '"a', 'b"', "c"], ["1", "a,b", "c"], ["1", "ab", "c"]),

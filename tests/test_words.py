@@ -9,6 +9,7 @@ def text(spark, lines):
                                  "line_id bigint, file_name string, line string")
 
 
+# Made-up text for the test.
 FIXTURE = ["to be, to be!", "", 'To -- don\'t\t"be"']
 
 
