@@ -359,3 +359,26 @@ DASHBOARD_SHARES_SQL = _PROFILE_CTE + """
 SELECT dimension, category, n,
        CASE WHEN dimension = 'age_group' THEN NULL
             ELSE (n * 100 / sum(n) OVER (PARTITION BY dimension))::DOUBLE END AS pct FROM d"""
+
+# The one-span repair, done by position: the text between the first two quotes loses its commas.
+_LEGACY_CTE = """
+WITH a AS (SELECT line_id, line, strpos(line, '"') AS i1 FROM ontario_case_lines WHERE line_no > 1),
+b AS (SELECT *, CASE WHEN i1 > 0 THEN strpos(substr(line, i1 + 1), '"') END AS i2 FROM a),
+lg AS (SELECT line_id, line,
+              CASE WHEN i1 = 0 THEN string_split(line, ',')
+                   WHEN i2 > 0 THEN string_split(substr(line, 1, i1 - 1)
+                        || replace(substr(line, i1 + 1, i2 - 1), ',', '') || substr(line, i1 + i2 + 1), ',')
+              END AS l
+       FROM b)
+"""
+
+READ_ONTARIO_CASES_LEGACY_SQL = _LEGACY_CTE + """
+SELECT line_id, l[12] AS unit_name, l[14] AS city FROM lg WHERE len(l) >= 18"""
+
+ONTARIO_PARSE_DISAGREEMENTS_SQL = _RECORDS_CTE + "," + _LEGACY_CTE.replace("WITH ", "", 1) + """
+, j AS (SELECT p.line_id, p.f, lg.l FROM p JOIN lg ON p.line_id = lg.line_id),
+d AS (SELECT line_id, len(f)::INTEGER AS proper_fields, len(l)::INTEGER AS legacy_fields,
+             CASE WHEN l IS NOT NULL THEN (list_position(list_transform(range(1, greatest(len(f), len(l)) + 1),
+                  lambda i: f[i] IS DISTINCT FROM l[i]), true) - 1)::INTEGER END AS first_diff
+      FROM j)
+SELECT * FROM d WHERE legacy_fields IS NULL OR first_diff >= 0"""

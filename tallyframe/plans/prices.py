@@ -183,3 +183,24 @@ SELECT symbol, high, string_agg(strftime(trade_date, '%m/%d/%Y'), '' ORDER BY tr
 FROM h GROUP BY 1, 2"""
 
 PRICES_SORTED_SQL = _HIGHS_CTE + "SELECT symbol, high, trade_date FROM h ORDER BY 1, 2, 3"
+
+_TYPED_CTE = r"""
+WITH r AS (SELECT line_id, file_name, line_no, string_split(coalesce(line, ''), ',') AS f
+           FROM price_lines WHERE line_no > 1),
+c AS (SELECT *, try_strptime(f[1], '%m/%d/%Y')::DATE AS d,
+             regexp_full_match(f[2], '[+-]?[0-9]+(\.[0-9]+)?') AND regexp_full_match(f[3], '[+-]?[0-9]+(\.[0-9]+)?')
+             AND regexp_full_match(f[4], '[+-]?[0-9]+(\.[0-9]+)?') AND regexp_full_match(f[5], '[+-]?[0-9]+(\.[0-9]+)?')
+             AND regexp_full_match(f[6], '[+-]?[0-9]+(\.[0-9]+)?') AND regexp_full_match(f[7], '[+-]?[0-9]+')
+             AS numbers_ok
+      FROM r),
+q AS (SELECT *, CASE WHEN len(f) < 7 THEN 'short' WHEN d IS NULL THEN 'bad_date'
+                     WHEN NOT numbers_ok THEN 'bad_number' END AS reason FROM c)
+"""
+
+TYPED_DAILY_PRICES_SQL = _TYPED_CTE + r"""
+SELECT line_id, regexp_replace(regexp_replace(file_name, '^prices/', ''), '\.csv$', '') AS symbol, d AS trade_date,
+       f[2]::DOUBLE AS open, f[3]::DOUBLE AS high, f[4]::DOUBLE AS low, f[5]::DOUBLE AS last,
+       f[6]::DOUBLE AS change, f[7]::BIGINT AS volume
+FROM q WHERE reason IS NULL"""
+
+PRICE_LINE_QUARANTINE_SQL = _TYPED_CTE + "SELECT line_id, file_name, line_no, reason FROM q WHERE reason IS NOT NULL"

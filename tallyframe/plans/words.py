@@ -189,3 +189,7 @@ READ_KEY_VALUE_TEXT_SQL = _WORDS_CTE + "SELECT word AS key, n AS value FROM wc"
 WORD_COUNT_JOB_SQL = WORD_FREQUENCY_BUCKETS_SQL
 
 WORD_LENGTH_BY_INITIAL_JOB_SQL = AVG_WORD_LENGTH_BY_INITIAL_SQL
+
+# A stored line's trailing carriage return ends the line when read back; NULL lines read back empty.
+TEXT_LINES_READ_BACK_SQL = r"""
+SELECT file_name AS file, line_no, regexp_replace(coalesce(line, ''), '\r$', '') AS line FROM text_lines"""

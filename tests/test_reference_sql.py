@@ -42,6 +42,12 @@ CASES = [
     (prices.high_frequency_buckets, prices.HIGH_FREQUENCY_BUCKETS_SQL),
     (prices.dates_joined_by_high, prices.DATES_JOINED_BY_HIGH_SQL),
     (reports.case_dashboard_job, reports.CASE_DASHBOARD_JOB_SQL),
+    (reports.bucket_report_members, reports.PARSE_BUCKET_REPORTS_SQL),
+    (prices.typed_daily_prices, prices.TYPED_DAILY_PRICES_SQL),
+    (prices.price_line_quarantine, prices.PRICE_LINE_QUARANTINE_SQL),
+    (ontario.read_ontario_cases_legacy, ontario.READ_ONTARIO_CASES_LEGACY_SQL),
+    (ontario.ontario_parse_disagreements, ontario.ONTARIO_PARSE_DISAGREEMENTS_SQL),
+    (ontario.ontario_report_job, ontario.ONTARIO_REPORT_JOB_SQL),
 ]
 
 
@@ -109,3 +115,28 @@ def test_approx_medians_rank_bound(spark, data_root):
         slack = max(1, 0.01 * n)
         ranks = [i + 1 for i, x in enumerate(v) if x == med]
         assert any(abs(rk - target) <= slack for rk in ranks)
+
+
+def test_high_quartiles_rank_bound(spark, data_root):
+    sf = f"{data_root}/sf0.01"
+    highs = {}
+    for r in prices.daily_highs(prices.tables.price_lines(spark, sf)).collect():
+        highs.setdefault(r.symbol, []).append(r.high)
+    for r in prices.approx_high_quantiles(spark, sf).collect():
+        v = sorted(highs[r.symbol])
+        assert r.days == len(v)
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            target = math.ceil(p * len(v))
+            ranks = [i + 1 for i, x in enumerate(v) if x == q]
+            assert any(abs(rk - target) <= max(1, 0.01 * len(v)) for rk in ranks)
+
+
+def test_word_frequency_estimates_bound(spark, data_root):
+    sf = f"{data_root}/sf0.01"
+    counts = {r.word: r.n for r in words.word_counts(spark, sf).collect()}
+    total = sum(counts.values())
+    est = {r.word: r.est_n for r in words.approx_word_frequencies(spark, sf).collect()}
+    assert set(est) == set(counts)
+    assert all(est[w] >= n for w, n in counts.items())
+    within = sum(1 for w, n in counts.items() if est[w] - n <= 0.001 * total)
+    assert within >= 0.99 * len(counts)
