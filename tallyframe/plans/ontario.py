@@ -58,8 +58,9 @@ def line_problems(lines: DataFrame, width: int = WIDTH) -> DataFrame:
         F.coalesce(csv_well_formed("line"), F.lit(True)).alias("__wf"))
     reason = (F.when(~F.col("__wf"), "bad_quote").when(F.col("n_fields") < width, "short")
               .when(F.col("n_fields") > width, "long"))
-    return checked.select("line_id", "file_name", "line_no", "n_fields", reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    return rec.emit_where(checked, reason.isNotNull(), {
+        "line_id": F.col("line_id"), "file_name": F.col("file_name"), "line_no": F.col("line_no"),
+        "n_fields": F.col("n_fields"), "reason": reason})
 
 
 def parse_disagreements(lines: DataFrame) -> DataFrame:
@@ -67,19 +68,19 @@ def parse_disagreements(lines: DataFrame) -> DataFrame:
     body = rec.body_lines(lines).select("line_id", csv_fields("line").alias("p"), legacy_fields("line").alias("l"))
     differs = F.zip_with("p", "l", lambda a, b: ~a.eqNullSafe(b))
     first = F.array_position(differs, True) - 1
-    out = body.select(
-        "line_id",
-        F.size("p").alias("proper_fields"),
-        F.when(F.col("l").isNotNull(), F.size("l")).alias("legacy_fields"),
-        F.when(F.col("l").isNotNull(), first).cast("int").alias("first_diff"))
-    return out.where(F.col("legacy_fields").isNull() | (F.col("first_diff") >= 0))
+    first_diff = F.when(F.col("l").isNotNull(), first).cast("int")
+    return rec.emit_where(body, F.col("l").isNull() | (first_diff >= 0), {
+        "line_id": F.col("line_id"),
+        "proper_fields": F.size("p"),
+        "legacy_fields": F.when(F.col("l").isNotNull(), F.size("l")),
+        "first_diff": first_diff})
 
 
 def legacy_records(lines: DataFrame) -> DataFrame:
     """Unit name and city after the one-span repair, for lines with at least 18 fields."""
     body = rec.body_lines(lines).select("line_id", legacy_fields("line").alias("f"))
-    kept = body.where(F.coalesce(F.size("f") >= WIDTH, F.lit(False)))
-    return kept.select("line_id", F.get("f", 11).alias("unit_name"), F.get("f", 13).alias("city"))
+    return rec.emit_where(body, F.size("f") >= WIDTH, {
+        "line_id": F.col("line_id"), "unit_name": F.get("f", 11), "city": F.get("f", 13)})
 
 
 def report_lines(profile_counts: DataFrame, titles: dict[str, str]) -> DataFrame:

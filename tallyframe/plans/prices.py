@@ -36,7 +36,8 @@ def daily_highs(lines: DataFrame) -> DataFrame:
     typed = recs.select(symbol("file_name").alias("symbol"),
                         parse_date("trade_date", US_DATE).alias("trade_date"),
                         F.when(F.col("high").rlike(PLAIN_DECIMAL), F.col("high").cast("double")).alias("high"))
-    return typed.where(F.col("trade_date").isNotNull() & F.col("high").isNotNull())
+    return rec.emit_where(typed, F.col("trade_date").isNotNull() & F.col("high").isNotNull(),
+                          {c: F.col(c) for c in ("symbol", "trade_date", "high")})
 
 
 def group_dates_by_high(highs: DataFrame) -> DataFrame:
@@ -98,17 +99,18 @@ def _checked(lines: DataFrame) -> DataFrame:
 def typed_prices(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     """Typed daily prices; a line that does not type follows ``on_error``."""
     checked = _checked(lines)
-    kept = rec.apply_policy(checked, F.col("reason").isNull(), on_error, "price line does not parse")
     cols = _typed_columns(F.col("f"))
-    return kept.select(
-        "line_id", symbol("file_name").alias("symbol"), cols["trade_date"].alias("trade_date"),
-        *[cols[c].cast("double").alias(c) for c in ("open", "high", "low", "last", "change")],
-        cols["volume"].cast("bigint").alias("volume"))
+    typed = {"line_id": F.col("line_id"), "symbol": symbol("file_name"), "trade_date": cols["trade_date"]}
+    typed.update({c: cols[c].cast("double") for c in ("open", "high", "low", "last", "change")})
+    typed["volume"] = cols["volume"].cast("bigint")
+    return rec.emit_where(checked, F.col("reason").isNull(), typed, on_error=on_error,
+                          what="price line does not parse")
 
 
 def price_problems(lines: DataFrame) -> DataFrame:
     """Lines that cannot be typed, with the first reason: short, bad_date or bad_number."""
-    return _checked(lines).where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
+    return rec.emit_where(_checked(lines), F.col("reason").isNotNull(),
+                          {c: F.col(c) for c in ("line_id", "file_name", "line_no", "reason")})
 
 
 # ---------------------------------------------------------------- table form

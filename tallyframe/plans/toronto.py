@@ -46,7 +46,9 @@ def short_lines(lines: DataFrame, width: int = len(rec.TORONTO_FIELDS)) -> DataF
     counted = rec.body_lines(lines).select(
         "line_id", "file_name", "line_no",
         F.coalesce(rec.plain_field_count("line"), F.lit(1)).alias("n_fields"))
-    return counted.where(F.col("n_fields") < width).withColumn("reason", F.lit("short"))
+    return rec.emit_where(counted, F.col("n_fields") < width, {
+        "line_id": F.col("line_id"), "file_name": F.col("file_name"), "line_no": F.col("line_no"),
+        "n_fields": F.col("n_fields"), "reason": F.lit("short")})
 
 
 # ---------------------------------------------------------------- table form

@@ -8,8 +8,8 @@ lack them:
 * ``on_error="fail"`` stops the job at the first such record (the default)
 * ``on_error="drop"`` leaves it out
 
-The checks run as filters in the JVM, so the failure surfaces from the task
-that met the record.
+The checks run in the JVM, so a failure surfaces from the task that met the
+record, and each line is parsed once (see :func:`emit_where`).
 """
 
 from __future__ import annotations
@@ -56,6 +56,29 @@ def apply_policy(df: DataFrame, ok: Column, on_error: str, what: str) -> DataFra
     raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
 
 
+def emit_where(df: DataFrame, ok: Column, columns: Mapping[str, Column], keep: tuple[str, ...] = (),
+               on_error: str = "drop", what: str = "bad record") -> DataFrame:
+    """Emit ``columns`` (plus ``keep``) for the rows where ``ok`` holds, zero rows otherwise.
+
+    The record is produced by a generator that yields zero or one row per
+    input row, like a mapper's optional output.  A plain filter on ``ok``
+    would be pushed below the projection that parses the line, so the parse
+    would run twice (once to filter, once to project) and, under a
+    repartition, before the exchange in the scan tasks.  Through the
+    generator each line is parsed once, after any exchange.
+    ``on_error="fail"`` raises on the first row where ``ok`` is false.
+    """
+    record = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    if on_error == "drop":
+        out = F.when(F.coalesce(ok, F.lit(False)), record)
+    elif on_error == "fail":
+        message = F.concat(F.lit(f"{what}: line_id="), F.coalesce(F.col("line_id").cast("string"), F.lit("?")))
+        out = F.when(F.coalesce(ok, F.lit(False)), record).otherwise(F.raise_error(message))
+    else:
+        raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
+    return df.select(*keep, F.inline(out))
+
+
 def body_lines(lines: DataFrame) -> DataFrame:
     """Drop header lines (``line_no = 1``)."""
     return lines.where(F.col("line_no") > 1)
@@ -66,9 +89,8 @@ def plain_records(lines: DataFrame, fields: Mapping[str, int], on_error: str = "
     """Records split on every comma, with the named fields; short records follow ``on_error``."""
     need = min_fields if min_fields is not None else max(fields.values()) + 1
     split = body_lines(lines).select(*keep, split_plain("line").alias("__f"))
-    ok = F.coalesce(F.size("__f") >= need, F.lit(False))
-    kept = apply_policy(split, ok, on_error, f"record with fewer than {need} fields")
-    return kept.select(*keep, *[F.get(F.col("__f"), i).alias(name) for name, i in fields.items()])
+    return emit_where(split, F.size("__f") >= need, {name: F.get(F.col("__f"), i) for name, i in fields.items()},
+                      keep, on_error, f"record with fewer than {need} fields")
 
 
 def _strict_unquote(raw: Column) -> Column:
@@ -84,14 +106,12 @@ def quoted_records(lines: DataFrame, fields: Mapping[str, int], on_error: str =
     follows ``on_error``.
     """
     need = min_fields if min_fields is not None else max(fields.values()) + 1
-    base = body_lines(lines).select(*keep, "line", csv_well_formed("line").alias("__wf"))
-    parsed = base.select(
-        *keep, "__wf",
-        F.when(F.col("__wf"), F.transform(F.regexp_extract_all("line", F.lit(CSV_FIELD), 1), _strict_unquote))
-        .alias("__f"))
-    ok = F.coalesce(F.col("__wf") & (F.size("__f") >= need), F.lit(False))
-    kept = apply_policy(parsed, ok, on_error, f"malformed record or fewer than {need} fields")
-    return kept.select(*keep, *[F.get(F.col("__f"), i).alias(name) for name, i in fields.items()])
+    parsed = body_lines(lines).select(
+        *keep,
+        F.when(csv_well_formed("line"),
+               F.transform(F.regexp_extract_all("line", F.lit(CSV_FIELD), 1), _strict_unquote)).alias("__f"))
+    return emit_where(parsed, F.size("__f") >= need, {name: F.get(F.col("__f"), i) for name, i in fields.items()},
+                      keep, on_error, f"malformed record or fewer than {need} fields")
 
 
 def plain_field_count(line: Column | str) -> Column:
@@ -101,6 +121,6 @@ def plain_field_count(line: Column | str) -> Column:
 
 __all__ = [
     "TORONTO_FIELDS", "ONTARIO_FIELDS", "PLAYER_FIELDS", "PLAYER_WIDTH", "PRICE_FIELDS", "META",
-    "positions", "apply_policy", "body_lines", "plain_records", "quoted_records", "plain_field_count",
+    "positions", "apply_policy", "emit_where", "body_lines", "plain_records", "quoted_records", "plain_field_count",
     "csv_field_count",
 ]
