@@ -242,6 +242,13 @@ def ontario_latest_case_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     return load_latest_cases(spark, _lines(spark, tables_dir), table)
 
 
+def ontario_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five-section report as written text lines, read back from the written folder."""
+    out = session.fresh_folder(spark, "ontario-report")
+    write_report(spark, _lines(spark, tables_dir), out)
+    return spark.read.text(f"{out}/report").withColumnRenamed("value", "line")
+
+
 def ontario_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five-section report, written from one scan; returns its counts."""
     return write_report(spark, _lines(spark, tables_dir), session.fresh_folder(spark, "ontario-report"))
@@ -383,3 +390,11 @@ d AS (SELECT line_id, len(f)::INTEGER AS proper_fields, len(l)::INTEGER AS legac
                   lambda i: f[i] IS DISTINCT FROM l[i]), true) - 1)::INTEGER END AS first_diff
       FROM j)
 SELECT * FROM d WHERE legacy_fields IS NULL OR first_diff >= 0"""
+
+_TITLES = ", ".join(f"('{d}', '{t}')" for d, t in REPORT_TITLES.items())
+
+ONTARIO_REPORT_TEXT_SQL = _PROFILE_CTE + f"""
+, titles(dimension, title) AS (VALUES {_TITLES}),
+b AS (SELECT dimension, n, string_agg(category, ', ' ORDER BY category) AS members FROM prof GROUP BY 1, 2)
+SELECT title AS line FROM titles WHERE dimension IN (SELECT dimension FROM prof)
+UNION ALL SELECT n::VARCHAR || chr(9) || members FROM b"""

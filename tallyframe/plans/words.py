@@ -47,6 +47,15 @@ def mean_length_by_initial(lines: DataFrame, text: str = "line") -> DataFrame:
     return aggregate.mean_by(feats, "initial", "length", name="avg_length")
 
 
+def bucket_rows_by_frequency(lines: DataFrame, text: str = "line") -> DataFrame:
+    """Words by frequency in long form: one ``(n, word)`` row per word, rarest first.
+
+    Same content as :func:`bucket_words_by_frequency` without gathering a
+    bucket's words into one row, so it scales to any vocabulary.
+    """
+    return aggregate.bucket_rows(count_words(lines, text=text), "word", "n", member="word")
+
+
 def rank_top_words(lines: DataFrame, k: int = 100, text: str = "line") -> DataFrame:
     """The ``k`` most frequent words, by count descending then word ascending."""
     counts = count_words(lines, text=text)
@@ -86,6 +95,11 @@ def word_frequency_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bucket_words_by_frequency(tables.text_lines(spark, tables_dir))
 
 
+def word_frequency_bucket_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words by frequency as one (n, word) row per word, rarest first."""
+    return bucket_rows_by_frequency(tables.text_lines(spark, tables_dir))
+
+
 def avg_word_length_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean raw token length (code points) per first character."""
     return mean_length_by_initial(tables.text_lines(spark, tables_dir))
@@ -154,6 +168,8 @@ WORD_COUNTS_SQL = _WORDS_CTE + "SELECT word, n FROM wc"
 
 WORD_FREQUENCY_BUCKETS_SQL = _WORDS_CTE + "SELECT n, list_sort(list(word)) AS members FROM wc GROUP BY n ORDER BY n"
 
+WORD_FREQUENCY_BUCKET_ROWS_SQL = _WORDS_CTE + "SELECT n, word FROM wc ORDER BY n, word"
+
 AVG_WORD_LENGTH_BY_INITIAL_SQL = r"""
 WITH tok AS (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM text_lines)
 SELECT substr(token, 1, 1) AS initial, avg(length(token))::DOUBLE AS avg_length FROM tok GROUP BY 1
