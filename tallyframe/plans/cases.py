@@ -36,6 +36,11 @@ def shares_within(counts: DataFrame, group: str = "dimension", value: str = "n")
     return aggregate.share_of_total(counts, value, within=group)
 
 
+def drop_blank(df: DataFrame, column: str) -> DataFrame:
+    """Remove the blank category of ``column`` (other values, UNKNOWN included, stay)."""
+    return df.where(F.col(column) != "")
+
+
 def dashboard_table(counts: DataFrame, no_share: str = "age_group") -> DataFrame:
     """Shares and their text per dimension; the ``no_share`` dimension drops its blank
     category and carries NULL shares, as the dashboard's age panel does."""

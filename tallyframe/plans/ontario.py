@@ -16,7 +16,7 @@ from tallyframe.functions.fields import csv_field_count, csv_fields, csv_well_fo
 from tallyframe.functions.percent import percent_text
 from tallyframe.operators import aggregate
 from tallyframe.operators.merge import upsert_latest
-from tallyframe.plans.cases import dashboard_table, profile, ranked_counts, shares_within
+from tallyframe.plans.cases import dashboard_table, drop_blank, profile, ranked_counts, shares_within
 from tallyframe.sources import records as rec
 from tallyframe.sources.tables_out import write_table
 
@@ -191,7 +191,7 @@ def percent_text_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nonblank_age_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age-band counts without the blank band (UNKNOWN stays)."""
     counts = aggregate.count_by(ontario_records(_lines(spark, tables_dir), ["age_group"]), "age_group")
-    return counts.where(F.col("age_group") != "")
+    return drop_blank(counts, "age_group")
 
 
 def ontario_weekly_cases_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,8 +48,7 @@ def group_dates_by_high(highs: DataFrame) -> DataFrame:
 
 def join_dates_by_high(highs: DataFrame) -> DataFrame:
     """One row per (symbol, high) with its dates as MM/dd/yyyy text, chronological, no separator."""
-    grouped = highs.groupBy("symbol", "high").agg(F.sort_array(F.collect_list("trade_date")).alias("d"))
-    return grouped.select("symbol", "high", F.array_join(F.transform("d", us_date_text), "").alias("joined"))
+    return aggregate.concat_by(highs, ["symbol", "high"], us_date_text("trade_date"), F.col("trade_date"))
 
 
 def count_highs(highs: DataFrame) -> DataFrame:

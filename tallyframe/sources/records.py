@@ -114,6 +114,20 @@ def quoted_records(lines: DataFrame, fields: Mapping[str, int], on_error: str =
                       keep, on_error, f"malformed record or fewer than {need} fields")
 
 
+def typed_fields(df: DataFrame, types: Mapping[str, str], on_error: str = "fail",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Convert text columns to the given types (``{"value": "bigint"}``).
+
+    A row where a non-NULL text does not convert follows ``on_error``:
+    ``fail`` stops the job, ``drop`` leaves the row out.
+    """
+    converted = {c: F.col(c).try_cast(t) for c, t in types.items()}
+    ok = F.lit(True)
+    for c, v in converted.items():
+        ok = ok & (F.col(c).isNull() | v.isNotNull())
+    return emit_where(df, ok, converted, keep, on_error, "value does not convert")
+
+
 def plain_field_count(line: Column | str) -> Column:
     """Number of comma-separated fields (an empty line has 1)."""
     return F.size(split_plain(line))
@@ -121,6 +135,6 @@ def plain_field_count(line: Column | str) -> Column:
 
 __all__ = [
     "TORONTO_FIELDS", "ONTARIO_FIELDS", "PLAYER_FIELDS", "PLAYER_WIDTH", "PRICE_FIELDS", "META",
-    "positions", "apply_policy", "emit_where", "body_lines", "plain_records", "quoted_records", "plain_field_count",
+    "positions", "apply_policy", "emit_where", "typed_fields", "body_lines", "plain_records", "quoted_records", "plain_field_count",
     "csv_field_count",
 ]

@@ -75,3 +75,11 @@ def test_prices_numeric_groups_and_order(spark):
     assert problems == {6: "bad_number", 7: "bad_date"}
     joined = {r.high: r.joined for r in prices.join_dates_by_high(prices.daily_highs(df)).collect()}
     assert joined[9.5] == "12/30/202001/05/2021"
+
+
+def test_typed_fields_policy(spark):
+    df = spark.createDataFrame([(1, "12", "1.5"), (2, "x", "2"), (3, None, "3")], "line_id bigint, a string, b string")
+    got = sorted(tuple(r) for r in rec.typed_fields(df, {"a": "bigint", "b": "double"}, "drop", keep=("line_id",)).collect())
+    assert got == [(1, 12, 1.5), (3, None, 3.0)]
+    with pytest.raises(Exception):
+        rec.typed_fields(df, {"a": "bigint"}, "fail", keep=("line_id",)).collect()
