@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.fields import csv_field_count, csv_well_formed, split_plain, CSV_FIELD
+from tallyframe.functions.fields import CSV_FIELD, csv_well_formed, split_plain
 
 # Column names of the four record layouts, in field order.
 TORONTO_FIELDS = (
@@ -135,6 +135,6 @@ def plain_field_count(line: Column | str) -> Column:
 
 __all__ = [
     "TORONTO_FIELDS", "ONTARIO_FIELDS", "PLAYER_FIELDS", "PLAYER_WIDTH", "PRICE_FIELDS", "META",
-    "positions", "apply_policy", "emit_where", "typed_fields", "body_lines", "plain_records", "quoted_records", "plain_field_count",
-    "csv_field_count",
+    "positions", "apply_policy", "emit_where", "typed_fields", "body_lines", "plain_records", "quoted_records",
+    "plain_field_count",
 ]

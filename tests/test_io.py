@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyframe.operators.merge import upsert_latest
 from tallyframe.plans import jobs

@@ -1,6 +1,5 @@
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tallyframe.functions.money import amount_thousands, value_status
 from tallyframe.functions.percent import percent_text

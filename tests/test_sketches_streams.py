@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from tallyframe.operators import sketches
 from tallyframe.streaming import streams
