@@ -26,7 +26,8 @@ def explode_tokens(lines: DataFrame, keep: tuple[str, ...] = ("line_id",), text:
 
 def explode_words(lines: DataFrame, keep: tuple[str, ...] = (), text: str = "line") -> DataFrame:
     """One row per token occurrence with its punctuation-stripped ``word``."""
-    return lines.select(*keep, F.explode(F.transform(token_array(text), strip_punctuation)).alias("word"))
+    tokens = lines.select(*keep, F.explode(token_array(text)).alias("token"))
+    return tokens.select(*keep, strip_punctuation("token").alias("word"))
 
 
 def count_words(lines: DataFrame, by: tuple[str, ...] = (), text: str = "line") -> DataFrame:

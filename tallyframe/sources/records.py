@@ -107,11 +107,11 @@ def quoted_records(lines: DataFrame, fields: Mapping[str, int], on_error: str =
     """
     need = min_fields if min_fields is not None else max(fields.values()) + 1
     parsed = body_lines(lines).select(
-        *keep,
-        F.when(csv_well_formed("line"),
-               F.transform(F.regexp_extract_all("line", F.lit(CSV_FIELD), 1), _strict_unquote)).alias("__f"))
-    return emit_where(parsed, F.size("__f") >= need, {name: F.get(F.col("__f"), i) for name, i in fields.items()},
-                      keep, on_error, f"malformed record or fewer than {need} fields")
+        *keep, F.when(csv_well_formed("line"), F.regexp_extract_all("line", F.lit(CSV_FIELD), 1)).alias("__f"))
+    # only the fields a job reads are unquoted, as plain column expressions
+    named = {name: _strict_unquote(F.get(F.col("__f"), i)) for name, i in fields.items()}
+    return emit_where(parsed, F.size("__f") >= need, named, keep, on_error,
+                      f"malformed record or fewer than {need} fields")
 
 
 def typed_fields(df: DataFrame, types: Mapping[str, str], on_error: str = "fail",
