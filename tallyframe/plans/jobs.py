@@ -12,6 +12,8 @@ Run them from the command line, for example::
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from tallyframe.sources.lines import read_numbered_lines, read_text
 from tallyframe.sources.records import PLAYER_FIELDS
 from tallyframe.sources.tables_out import write_table
 
+log = logging.getLogger(__name__)
+
 
 def line_table(spark: SparkSession, path: str) -> DataFrame:
     """Files under ``path`` as a line table: ``line_id, file_name, line_no, received_at, line``.
@@ -63,7 +67,7 @@ def _field_counts(spark: SparkSession, keyed: DataFrame, counts_path: str, ranke
     from the stored table and report how many records were dropped."""
     stored = write_table(aggregate.count_by(keyed, "key"), session.fresh_folder(spark, "job-counts"))
     dropped = stored.where(F.col("key").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    print(f"records dropped as too short: {dropped}")
+    log.warning("records dropped as too short or malformed: %d", dropped)
     write_key_values(stored.where(F.col("key").isNotNull()), counts_path, "key", "n")
     return _ranked_from_counts(spark, counts_path, ranked_path)
 

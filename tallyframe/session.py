@@ -38,14 +38,14 @@ def shared_root(spark: SparkSession) -> str:
     registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        root = tempfile.mkdtemp(prefix="tallyframe-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        return root
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    # spark.checkpoint.dir is fixed when the context starts; register a folder instead
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
