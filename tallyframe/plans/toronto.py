@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe import session, tables
+from tallyframe.functions.dates import ISO_DATE, parse_date, week_start
 from tallyframe.functions.fields import label
+from tallyframe.operators import aggregate
 from tallyframe.plans.cases import profile, ranked_counts
 from tallyframe.sources import records as rec
 from tallyframe.sources.tables_out import write_table
@@ -102,6 +104,13 @@ def toronto_case_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile(r, PROFILE_DIMENSIONS)
 
 
+def toronto_weekly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per reported week (starting Monday) and outcome; unparsable report dates are dropped."""
+    r = toronto_records(_lines(spark, tables_dir), ["reported_date", "outcome"])
+    dated = r.select(week_start(parse_date("reported_date", ISO_DATE)).alias("week_start"), "outcome")
+    return aggregate.count_by(dated.where(F.col("week_start").isNotNull()), ["week_start", "outcome"])
+
+
 def read_toronto_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named columns by position; records too short are dropped."""
     r = toronto_records(_lines(spark, tables_dir), ["case_id", "neighbourhood", "fsa", "gender", "outcome"])
@@ -158,3 +167,8 @@ SELECT line_id, file_name, line_no, len(string_split(coalesce(line, ''), ','))::
 FROM toronto_case_lines WHERE line_no > 1 AND len(string_split(coalesce(line, ''), ',')) < 17"""
 
 TORONTO_OUTCOME_JOB_SQL = TORONTO_CASES_BY_OUTCOME_SQL
+
+TORONTO_WEEKLY_OUTCOMES_SQL = _RECORDS_CTE + """
+, d AS (SELECT try_strptime(f[9], '%Y-%m-%d')::DATE AS reported, f[11] AS outcome FROM r WHERE len(f) >= 11)
+SELECT (reported - (isodow(reported) - 1)::INTEGER) AS week_start, outcome, count(*)::BIGINT AS n
+FROM d WHERE reported IS NOT NULL GROUP BY 1, 2"""

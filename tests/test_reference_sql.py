@@ -24,6 +24,9 @@ CASES = [
     (toronto.toronto_case_profile, toronto.TORONTO_CASE_PROFILE_SQL),
     (toronto.toronto_case_labels, toronto.TORONTO_CASE_LABELS_SQL),
     (toronto.toronto_line_quarantine, toronto.TORONTO_LINE_QUARANTINE_SQL),
+    (toronto.toronto_weekly_outcomes, toronto.TORONTO_WEEKLY_OUTCOMES_SQL),
+    (words.word_frequency_bucket_rows, words.WORD_FREQUENCY_BUCKET_ROWS_SQL),
+    (ontario.ontario_report_text, ontario.ONTARIO_REPORT_TEXT_SQL),
     (ontario.ontario_cases_by_city, ontario.ONTARIO_CASES_BY_CITY_SQL),
     (ontario.ontario_case_profile, ontario.ONTARIO_CASE_PROFILE_SQL),
     (ontario.ontario_case_dashboard, ontario.ONTARIO_CASE_DASHBOARD_SQL),
