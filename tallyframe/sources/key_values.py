@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.sources.records import apply_policy
+from tallyframe.sources.records import emit_where
 
 _SPLIT = r"(?s)^([^\t]*)\t(.*)$"
 
@@ -42,12 +42,13 @@ def parse_key_values(lines: DataFrame, value_type: str = "bigint", on_error: str
     """
     src = F.col(line)
     parts = lines.select(
-        F.lit(None).cast("bigint").alias("line_id"),
+        src.alias("__line"),
         F.regexp_extract(src, _SPLIT, 1).alias("key"),
         F.regexp_extract(src, _SPLIT, 2).try_cast(value_type).alias("value"),
         src.rlike(_SPLIT).alias("__tab"))
-    ok = F.coalesce(F.col("__tab") & F.col("value").isNotNull(), F.lit(False))
-    return apply_policy(parts, ok, on_error, "key/value line without a tab or a number").select("key", "value")
+    ok = F.col("__tab") & F.col("value").isNotNull()
+    return emit_where(parts, ok, {"key": F.col("key"), "value": F.col("value")}, on_error=on_error,
+                      what="key/value line without a tab or a number", ident=F.col("__line"))
 
 
 def read_key_values(spark: SparkSession, path: str, value_type: str = "bigint", on_error: str = "fail") -> DataFrame:

@@ -46,18 +46,8 @@ def positions(layout: tuple[str, ...], names: tuple[str, ...] | list[str]) -> di
     return {name: layout.index(name) for name in names}
 
 
-def apply_policy(df: DataFrame, ok: Column, on_error: str, what: str) -> DataFrame:
-    """Keep rows where ``ok`` holds; fail the job or drop the rest."""
-    if on_error == "drop":
-        return df.where(ok)
-    if on_error == "fail":
-        message = F.concat(F.lit(f"{what}: line_id="), F.coalesce(F.col("line_id").cast("string"), F.lit("?")))
-        return df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
-    raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
-
-
 def emit_where(df: DataFrame, ok: Column, columns: Mapping[str, Column], keep: tuple[str, ...] = (),
-               on_error: str = "drop", what: str = "bad record") -> DataFrame:
+               on_error: str = "drop", what: str = "bad record", ident: Column | None = None) -> DataFrame:
     """Emit ``columns`` (plus ``keep``) for the rows where ``ok`` holds, zero rows otherwise.
 
     The record is produced by a generator that yields zero or one row per
@@ -66,13 +56,15 @@ def emit_where(df: DataFrame, ok: Column, columns: Mapping[str, Column], keep: t
     would run twice (once to filter, once to project) and, under a
     repartition, before the exchange in the scan tasks.  Through the
     generator each line is parsed once, after any exchange.
-    ``on_error="fail"`` raises on the first row where ``ok`` is false.
+    ``on_error="fail"`` raises on the first row where ``ok`` is false,
+    naming it by ``ident`` (default: its ``line_id``).
     """
     record = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
     if on_error == "drop":
         out = F.when(F.coalesce(ok, F.lit(False)), record)
     elif on_error == "fail":
-        message = F.concat(F.lit(f"{what}: line_id="), F.coalesce(F.col("line_id").cast("string"), F.lit("?")))
+        who = F.col("line_id") if ident is None else ident
+        message = F.concat(F.lit(f"{what}: "), F.coalesce(who.cast("string"), F.lit("?")))
         out = F.when(F.coalesce(ok, F.lit(False)), record).otherwise(F.raise_error(message))
     else:
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
@@ -135,6 +127,6 @@ def plain_field_count(line: Column | str) -> Column:
 
 __all__ = [
     "TORONTO_FIELDS", "ONTARIO_FIELDS", "PLAYER_FIELDS", "PLAYER_WIDTH", "PRICE_FIELDS", "META",
-    "positions", "apply_policy", "emit_where", "typed_fields", "body_lines", "plain_records", "quoted_records",
+    "positions", "emit_where", "typed_fields", "body_lines", "plain_records", "quoted_records",
     "plain_field_count",
 ]

@@ -68,3 +68,11 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, scratch):
     more = spark.createDataFrame([(1, 14, t + dt.timedelta(days=1), "Fatal", "X")], schema)
     third = {r.row_id: (r.line_id, r.copies) for r in upsert_latest(spark, path, more, **kw).collect()}
     assert third == {1: (11, 3), 2: (13, 2)}
+
+
+def test_key_value_reader_policy(spark):
+    from tallyframe.sources.key_values import parse_key_values
+    df = spark.createDataFrame([("a\t1",), ("no tab",), ("b\tx",), ("\t3",)], "line string")
+    assert sorted(tuple(r) for r in parse_key_values(df, on_error="drop").collect()) == [("", 3), ("a", 1)]
+    with pytest.raises(Exception, match="no tab"):
+        parse_key_values(df).collect()
