@@ -55,13 +55,13 @@ def upsert_latest(spark: SparkSession, path: str, records: DataFrame, key: str,
                   order: Sequence[str], values: Sequence[str], copies: str = "copies") -> DataFrame:
     """Load ``records`` into the versioned table at ``path`` and return the new state.
 
-    ``records`` must carry ``key``, ``line_id``, ``order`` and ``values``.
-    Lines whose id is already in the table are skipped; when nothing is new
-    the table is left as it is.
+    ``records`` must carry ``key``, ``line_id``, ``order`` and ``values``,
+    with line ids unique within the load (as in a line table).  Lines whose
+    id is already in the table are skipped; when nothing is new the table is
+    left as it is.
     """
     cols = [key, *order, *values, copies]
     existing = _read_existing(spark, path)
-    records = records.dropDuplicates([line_id])
     if existing is None:
         version = 0
         state = None
