@@ -67,3 +67,77 @@ def test_dashboard_stream_shares(spark, scratch):
     assert got[("gender", "MALE")] == (2, 50.0)
     assert got[("age_group", "20s")] == (2, None)
     assert ("age_group", "") not in got
+
+
+def write_files(root, files):
+    for name, lines in files.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("".join(x + "\n" for x in lines))
+
+
+def read_lines(spark, path):
+    return sorted(r.value for r in spark.read.text(path).collect())
+
+
+def toronto_line(outcome, gender="MALE"):
+    f = ["1", "Sporadic", "20s", "Hood", "M1A", "Travel", "CONFIRMED", "2020-01-01", "2020-01-02", gender,
+         outcome, "No", "No", "No", "No", "No", "No"]
+    return ",".join(f)
+
+
+def test_toronto_outcome_job_skips_headers_and_short_rows(spark, scratch):
+    from tallyframe.plans import jobs
+    src = os.path.join(scratch, "toronto")
+    # made-up case files for the test
+    write_files(src, {"a.csv": ["_id,header", toronto_line("RESOLVED"), toronto_line("FATAL"), "1,2,3"],
+                      "b.csv": ["_id,header", toronto_line("RESOLVED")]})
+    ranked = jobs.toronto_outcome(spark, src, os.path.join(scratch, "c"), os.path.join(scratch, "r"))
+    assert [(r.n, r.members) for r in ranked.collect()] == [(1, ["FATAL"]), (2, ["RESOLVED"])]
+    assert read_lines(spark, os.path.join(scratch, "c")) == ["FATAL\t1", "RESOLVED\t2"]
+    assert read_lines(spark, os.path.join(scratch, "r")) == ["1\tFATAL", "2\tRESOLVED"]
+
+
+def test_ontario_acquisition_job_reads_quoted_fields(spark, scratch):
+    from tallyframe.plans import jobs
+    src = os.path.join(scratch, "ontario")
+    write_files(src, {"c.csv": [HEADER, case(1, "2021-01-04", "MALE", "Resolved", "Ottawa", acq="CC"),
+                                case(2, "2021-01-04", "MALE", "Resolved", "Ottawa", acq="No known epi link"),
+                                case(3, "2021-01-04", "MALE", "Resolved", "Ottawa", acq="CC"),
+                                '4,2021-01-01,"open quote']})
+    ranked = jobs.ontario_acquisition(spark, src, os.path.join(scratch, "c"), os.path.join(scratch, "r"))
+    assert [(r.n, r.members) for r in ranked.collect()] == [(1, ["No known epi link"]), (2, ["CC"])]
+
+
+def test_valuation_job_outputs(spark, scratch):
+    from tallyframe.plans import jobs
+
+    def player(nat, value):
+        f = ["x"] * 89
+        f[5], f[11] = nat, value
+        return ",".join(f)
+    src = os.path.join(scratch, "players")
+    # made-up player rows for the test, one with a broken value
+    write_files(src, {"p.csv": ["header", player("A", "€16.1M"), player("B", "€16M"), player("B", "€100K"),
+                                player("C", "€xK")]})
+    outs = [os.path.join(scratch, x) for x in ("sums", "ranked", "bad")]
+    ranked = jobs.valuation(spark, src, *outs)
+    assert [(r.total_k, r.members) for r in ranked.collect()] == [
+        (16100.0, ["A -> Valuation at : € [units] -> K", "B -> Valuation at : € [units] -> K"])]
+    assert [r.value for r in spark.read.parquet(outs[2]).collect()] == ["€xK"]
+
+
+def test_dates_by_high_job_writes_a_folder_per_ticker(spark, scratch):
+    from tallyframe.plans import jobs
+    src = os.path.join(scratch, "prices")
+    head = "time,open,high,low,last,change,volume"
+    write_files(src, {"T.csv": [head, "01/05/2021,1,9.5,1,1,+0.1,5", "12/30/2020,1,9.50,1,1,-0.1,5",
+                                "01/06/2021,1,10,1,1,+0,5", "01/08/2021,1,N/A,1,1,+0,5"],
+                      "U.csv": [head, "01/05/2021,1,3,1,1,+0,5"]})
+    out, bad = os.path.join(scratch, "out"), os.path.join(scratch, "bad")
+    grouped = jobs.dates_by_high(spark, src, out, bad)
+    assert [(r.symbol, r.high, len(r.dates)) for r in grouped.collect()] == [("T", 9.5, 2), ("T", 10.0, 1), ("U", 3.0, 1)]
+    assert [r.value for r in spark.read.text(os.path.join(out, "symbol=T")).collect()] == [
+        "9.5\t12/30/2020, 01/05/2021", "10.0\t01/06/2021"]
+    assert [r.reason for r in spark.read.parquet(bad).collect()] == ["bad_number"]
