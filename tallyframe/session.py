@@ -9,10 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit these jobs on any cluster size: adaptive execution
-# coalesces small shuffles and splits skewed ones at run time.
+# coalesces small shuffles to about 128 MB per task and splits skewed joins at
+# run time.  On a large input set spark.sql.shuffle.partitions high (at least
+# the largest shuffle divided by 128 MB); adaptive execution only merges.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
