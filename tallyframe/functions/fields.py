@@ -48,7 +48,7 @@ def csv_well_formed(line: Column | str) -> Column:
     return _col(line).rlike(WELL_FORMED_CSV)
 
 
-def _unquote(raw: Column) -> Column:
+def _unquote_lenient(raw: Column) -> Column:
     body = F.substring(raw, 2, 1 << 30)
     closed = F.regexp_extract(body, r'(?s)^((?:[^"]|"")*)"(.*)$', 1)
     rest = F.regexp_extract(body, r'(?s)^((?:[^"]|"")*)"(.*)$', 2)
@@ -67,7 +67,20 @@ def csv_fields(line: Column | str) -> Column:
     strict = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
     lenient = F.regexp_extract_all(line, F.lit(CSV_FIELD_LENIENT), 1)
     raw = F.when(csv_well_formed(line), strict).otherwise(lenient)
-    return F.transform(raw, _unquote)
+    return F.transform(raw, _unquote_lenient)
+
+
+def unquote(raw: Column) -> Column:
+    """Remove the quotes of a complete quoted field; ``""`` inside becomes ``"``."""
+    inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
+    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+
+
+def csv_field(line: Column | str, index: int) -> Column:
+    """Field ``index`` of a quoted CSV line, unquoted; NULL if the line is malformed or too short."""
+    line = _col(line)
+    value = F.get(F.regexp_extract_all(line, F.lit(CSV_FIELD), 1), index)
+    return F.when(csv_well_formed(line), unquote(value))
 
 
 def csv_field_count(line: Column | str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe import session
-from tallyframe.functions.fields import csv_well_formed, split_plain, CSV_FIELD
+from tallyframe.functions.fields import csv_field, split_plain
 from tallyframe.operators import aggregate
 from tallyframe.plans import players, prices, words
 from tallyframe.sources.key_values import bucket_text_lines, read_key_values, write_key_values
@@ -85,12 +85,7 @@ def quoted_field_job(spark: SparkSession, input_path: str, counts_path: str, ran
                      index: int) -> DataFrame:
     """Records per value of field ``index`` of quoted CSV lines; malformed lines are dropped."""
     lines = line_table(spark, input_path).where(F.col("line_no") > 1)
-    raw = F.regexp_extract_all("line", F.lit(CSV_FIELD), 1)
-    value = F.get(raw, index)
-    unquoted = F.when(value.startswith('"'),
-                      F.replace(F.substr(value, F.lit(2), F.length(value) - 2), F.lit('""'), F.lit('"'))) \
-        .otherwise(value)
-    keyed = lines.select(F.when(csv_well_formed("line") & (F.size(raw) > index), unquoted).alias("key"))
+    keyed = lines.select(csv_field("line", index).alias("key"))
     return _field_counts(spark, keyed, counts_path, ranked_path)
 
 

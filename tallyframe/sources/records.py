@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.fields import CSV_FIELD, csv_well_formed, split_plain
+from tallyframe.functions.fields import CSV_FIELD, csv_well_formed, split_plain, unquote
 
 # Column names of the four record layouts, in field order.
 TORONTO_FIELDS = (
@@ -85,11 +85,6 @@ def plain_records(lines: DataFrame, fields: Mapping[str, int], on_error: str = "
                       keep, on_error, f"record with fewer than {need} fields")
 
 
-def _strict_unquote(raw: Column) -> Column:
-    inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
-    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
-
-
 def quoted_records(lines: DataFrame, fields: Mapping[str, int], on_error: str = "fail",
                    min_fields: int | None = None, keep: tuple[str, ...] = META) -> DataFrame:
     """Records parsed as quoted CSV, with the named fields.
@@ -101,7 +96,7 @@ def quoted_records(lines: DataFrame, fields: Mapping[str, int], on_error: str =
     parsed = body_lines(lines).select(
         *keep, F.when(csv_well_formed("line"), F.regexp_extract_all("line", F.lit(CSV_FIELD), 1)).alias("__f"))
     # only the fields a job reads are unquoted, as plain column expressions
-    named = {name: _strict_unquote(F.get(F.col("__f"), i)) for name, i in fields.items()}
+    named = {name: unquote(F.get(F.col("__f"), i)) for name, i in fields.items()}
     return emit_where(parsed, F.size("__f") >= need, named, keep, on_error,
                       f"malformed record or fewer than {need} fields")
 
