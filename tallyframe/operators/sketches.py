@@ -75,11 +75,13 @@ def heavy_hitters(df: DataFrame, key: str, support: float, tolerance: float,
 
 def approx_quantiles(df: DataFrame, keys: str | Sequence[str], value: str,
                      probabilities: Sequence[float], names: Sequence[str],
-                     accuracy: int = 10000, count_name: str | None = None) -> DataFrame:
+                     accuracy: int = 1000, count_name: str | None = None) -> DataFrame:
     """Per-group quantiles from Spark's mergeable quantile summaries (Greenwald-Khanna).
 
     Each quantile is a value of the group whose rank is within
-    ``1 / accuracy`` of the group size from the exact rank.
+    ``1 / accuracy`` of the group size from the exact rank (0.1% by default).
+    A summary holds O(accuracy) entries however large its group grows, and
+    per-task summaries merge before the shuffle.
     """
     group = [keys] if isinstance(keys, str) else list(keys)
     q = F.percentile_approx(F.col(value).cast("double"), list(probabilities), accuracy)
