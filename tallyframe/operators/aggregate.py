@@ -71,7 +71,9 @@ def share_of_total(df: DataFrame, value: str, within: str | Sequence[str] = (),
     else:
         total = df.groupBy(*groups).agg(F.sum(value).alias("__total"))
         joined = df.join(total, on=groups, how="inner")
-    return joined.withColumn(name, (F.col(value) * 100 / F.col("__total")).cast("double")).drop("__total")
+    # a zero total (possible for money) gives NULL shares instead of failing the job
+    share = F.try_divide(F.col(value) * 100, F.col("__total")).cast("double")
+    return joined.withColumn(name, share).drop("__total")
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank: str = "rank") -> DataFrame:

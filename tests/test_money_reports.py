@@ -62,3 +62,8 @@ def test_bucket_reports_and_shares(spark):
 def test_share_of_total_sums_to_100(spark):
     df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 4)], "k string, n bigint")
     assert abs(sum(r.pct for r in aggregate.share_of_total(df, "n").collect()) - 100) < 1e-9
+
+
+def test_share_of_zero_total_is_null(spark):
+    df = spark.createDataFrame([("a", 0.0), ("b", 0.0)], "k string, v double")
+    assert [r.pct for r in aggregate.share_of_total(df, "v").collect()] == [None, None]
