@@ -74,5 +74,5 @@ def test_key_value_reader_policy(spark):
     from tallyframe.sources.key_values import parse_key_values
     df = spark.createDataFrame([("a\t1",), ("no tab",), ("b\tx",), ("\t3",)], "line string")
     assert sorted(tuple(r) for r in parse_key_values(df, on_error="drop").collect()) == [("", 3), ("a", 1)]
-    with pytest.raises(Exception, match="no tab"):
+    with pytest.raises(Exception, match="without a tab or a number"):
         parse_key_values(df).collect()
