@@ -83,3 +83,15 @@ def test_typed_fields_policy(spark):
     assert got == [(1, 12, 1.5), (3, None, 3.0)]
     with pytest.raises(Exception):
         rec.typed_fields(df, {"a": "bigint"}, "fail", keep=("line_id",)).collect()
+
+
+def test_readers_fail_by_default(spark):
+    quoted = lines_df(spark, [(1, "h"), (2, 'a,"b,c",d'), (3, 'a,"open')])
+    assert [r.x for r in rec.quoted_records(quoted, {"x": 1}, on_error="drop").collect()] == ["b,c"]
+    with pytest.raises(Exception, match="malformed record"):
+        rec.quoted_records(quoted, {"x": 1}).collect()
+    price = lines_df(spark, [(1, "time,open,high,low,last,change,volume"), (2, "01/05/2021,1,2,1,1,+0,5"),
+                             (3, "01/06/2021,1,N/A,1,1,+0,5")], "prices/T.csv")
+    assert prices.typed_prices(price, on_error="drop").count() == 1
+    with pytest.raises(Exception, match="price line does not parse"):
+        prices.typed_prices(price).collect()
