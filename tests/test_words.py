@@ -56,3 +56,20 @@ def test_counts_invariant_and_partitioning(spark):
     buckets = words.bucket_words_by_frequency(df).collect()
     total = sum(r.n * len(r.members) for r in buckets)
     assert total == df.select(F.explode(token_array("line"))).count()
+
+
+def test_hot_word_is_counted_exactly_with_partial_aggregation(spark):
+    # made-up skewed text: one word holds a third of all tokens
+    lines = ["hot " + " ".join(f"w{(i * 7 + j) % 97}" for j in range(2)) for i in range(3000)]
+    df = text(spark, lines).repartition(8)
+    counts = words.count_words(df)
+    got = {r.word: r.n for r in counts.collect()}
+    expected = {}
+    for line in lines:
+        for tok in line.split():
+            expected[tok] = expected.get(tok, 0) + 1
+    assert got == expected and got["hot"] == 3000
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+    buckets = {r.n: r.members for r in words.bucket_words_by_frequency(df).collect()}
+    assert buckets[3000] == ["hot"]
