@@ -33,3 +33,16 @@ def test_word_count_stream_restarts_without_double_counting(spark, scratch):
     streams.run_word_count(spark, landing, out, ckpt, files_per_batch=1)
     got = {r.word: r.n for r in streams.run_word_count(spark, landing, out, ckpt).collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
+
+
+def test_compacted_change_table_reads_the_same(spark, scratch):
+    landing, out, ckpt, snap = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt", "snap"))
+    schema = streams.LINE_SCHEMA
+    spark.createDataFrame([(1, "d", 1, None, "a b a")], schema).write.parquet(landing, mode="append")
+    streams.run_word_count(spark, landing, out, ckpt)
+    streams.compact(spark, out, ["word"], snap)
+    spark.createDataFrame([(2, "d", 2, None, "b c")], schema).write.parquet(landing, mode="append")
+    streams.run_word_count(spark, landing, out, ckpt)
+    full = sorted(tuple(r) for r in streams.latest(spark, out, ["word"]).collect())
+    fast = sorted(tuple(r) for r in streams.latest(spark, out, ["word"], snapshot_dir=snap).collect())
+    assert full == fast == [("a", 2), ("b", 2), ("c", 1)]
