@@ -3,9 +3,9 @@
 Two layouts exist.  Plain lines split on every comma with no quoting
 (trailing empty fields are kept).  Quoted lines follow CSV rules: a field
 that starts with a double quote runs to its closing quote, a doubled quote
-inside it stands for one quote, and the quotes are removed.  Both are pure
-regular-expression work in the JVM, so they run the same in batch and in
-streaming plans.
+inside it stands for one quote, and the quotes are removed.  Both are
+column expressions evaluated in the JVM, so they run the same in batch and
+in streaming plans.
 """
 
 from __future__ import annotations
@@ -13,17 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A complete quoted field, and an unquoted field (which may not start with a quote).
-_QUOTED = r'"(?:[^"]|"")*"'
-_UNQUOTED = r'(?:[^,"][^,]*)?'
-# A quoted field that may also lack its closing quote (it then runs to the end
-# of the line) or carry text after it, and a field with no quote handling.
-_QUOTED_LENIENT = r'"(?:[^"]|"")*(?:"[^,]*)?'
-_PLAIN = r"[^,]*"
-
-WELL_FORMED_CSV = rf"(?s)^(?:{_QUOTED}|{_UNQUOTED})(?:,(?:{_QUOTED}|{_UNQUOTED}))*\z"
-CSV_FIELD = rf"(?s)(?:^|,)({_QUOTED}|{_UNQUOTED})"
-CSV_FIELD_LENIENT = rf"(?s)(?:^|,)({_QUOTED_LENIENT}|{_PLAIN})"
+# Stands for a comma inside quotes while a line is cut into fields.
+_HELD = "\u0000"
 # The one-span quote repair of older outputs: text before the first quote,
 # between the first and second quote, and after the second quote.
 LEGACY_SPAN = r'(?s)^([^"]*)"([^"]*)"(.*)$'
@@ -43,18 +34,49 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, index)
 
 
+def raw_csv_fields(line: Column | str) -> Column:
+    """Fields of a CSV line with their quotes still on.
+
+    A character is inside quotes when an odd number of quotes precede it,
+    so the line is cut at every quote, commas in the odd pieces are held,
+    and the rest splits on commas.  No regular expression is involved, so
+    neither the number of fields nor of escaped quotes can exhaust the
+    matcher's stack.  An unterminated quote runs to the end of the line.
+    """
+    pieces = F.split(_col(line), '"', -1)
+    held = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(_HELD))).otherwise(p))
+    return F.split(F.array_join(held, '"'), ",", -1)
+
+
+def _field_ok(raw: Column) -> Column:
+    inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
+    quoted = (raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+              & ~F.replace(inner, F.lit('""'), F.lit("")).contains('"'))
+    return ~raw.contains('"') | quoted
+
+
+def fields_well_formed(raw_fields: Column) -> Column:
+    """True when every raw field is unquoted without quotes, or fully quoted with only
+    doubled quotes inside."""
+    return F.forall(raw_fields, _field_ok)
+
+
 def csv_well_formed(line: Column | str) -> Column:
     """True when every quoted field of the line is closed and ends at a comma."""
-    return _col(line).rlike(WELL_FORMED_CSV)
+    return fields_well_formed(raw_csv_fields(line))
 
 
-def _unquote_lenient(raw: Column) -> Column:
-    body = F.substring(raw, 2, 1 << 30)
-    closed = F.regexp_extract(body, r'(?s)^((?:[^"]|"")*)"(.*)$', 1)
-    rest = F.regexp_extract(body, r'(?s)^((?:[^"]|"")*)"(.*)$', 2)
-    has_close = body.rlike(r'(?s)^(?:[^"]|"")*"')
-    inner = F.when(has_close, F.concat(closed, rest)).otherwise(body)
-    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+def unquote(raw: Column) -> Column:
+    """A raw field's value: outer quotes removed, ``""`` read as ``"``, held commas restored.
+
+    An unterminated field (no closing quote) keeps everything after its opening quote.
+    """
+    opened = raw.startswith('"')
+    closed = opened & raw.endswith('"') & (F.length(raw) >= 2)
+    body = (F.when(closed, F.substr(raw, F.lit(2), F.length(raw) - 2))
+            .when(opened, F.substr(raw, F.lit(2), F.length(raw) - 1))
+            .otherwise(raw))
+    return F.replace(F.replace(body, F.lit('""'), F.lit('"')), F.lit(_HELD), F.lit(","))
 
 
 def csv_fields(line: Column | str) -> Column:
@@ -63,29 +85,18 @@ def csv_fields(line: Column | str) -> Column:
     Well-formed lines give their exact fields.  A line with an unterminated
     quote gives the lenient reading, where the open field runs to the end.
     """
-    line = _col(line)
-    strict = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
-    lenient = F.regexp_extract_all(line, F.lit(CSV_FIELD_LENIENT), 1)
-    raw = F.when(csv_well_formed(line), strict).otherwise(lenient)
-    return F.transform(raw, _unquote_lenient)
-
-
-def unquote(raw: Column) -> Column:
-    """Remove the quotes of a complete quoted field; ``""`` inside becomes ``"``."""
-    inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
-    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+    return F.transform(raw_csv_fields(line), unquote)
 
 
 def csv_field(line: Column | str, index: int) -> Column:
     """Field ``index`` of a quoted CSV line, unquoted; NULL if the line is malformed or too short."""
-    line = _col(line)
-    value = F.get(F.regexp_extract_all(line, F.lit(CSV_FIELD), 1), index)
-    return F.when(csv_well_formed(line), unquote(value))
+    raw = raw_csv_fields(line)
+    return F.when(fields_well_formed(raw), unquote(F.get(raw, index)))
 
 
 def csv_field_count(line: Column | str) -> Column:
     """Number of CSV fields found (an empty line has 1), lenient about bad quotes."""
-    return F.size(F.regexp_extract_all(_col(line), F.lit(CSV_FIELD_LENIENT), 1))
+    return F.size(raw_csv_fields(line))
 
 
 def legacy_repaired(line: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe import session, tables
 from tallyframe.functions.dates import ISO_DATE, parse_date, week_start
-from tallyframe.functions.fields import csv_field_count, csv_fields, csv_well_formed, legacy_fields
+from tallyframe.functions.fields import csv_fields, fields_well_formed, legacy_fields, raw_csv_fields
 from tallyframe.functions.percent import percent_text
 from tallyframe.operators import aggregate
 from tallyframe.operators.merge import upsert_latest
@@ -52,10 +52,11 @@ def line_problems(lines: DataFrame, width: int = WIDTH) -> DataFrame:
 
     ``bad_quote`` (an unterminated quote) wins over ``short`` and ``long``.
     """
-    checked = rec.body_lines(lines).select(
+    raw = rec.body_lines(lines).select("line_id", "file_name", "line_no", raw_csv_fields("line").alias("__f"))
+    checked = raw.select(
         "line_id", "file_name", "line_no",
-        F.coalesce(csv_field_count("line"), F.lit(1)).alias("n_fields"),
-        F.coalesce(csv_well_formed("line"), F.lit(True)).alias("__wf"))
+        F.coalesce(F.size("__f"), F.lit(1)).alias("n_fields"),
+        F.coalesce(fields_well_formed(F.col("__f")), F.lit(True)).alias("__wf"))
     reason = (F.when(~F.col("__wf"), "bad_quote").when(F.col("n_fields") < width, "short")
               .when(F.col("n_fields") > width, "long"))
     return rec.emit_where(checked, reason.isNotNull(), {

@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.fields import CSV_FIELD, csv_well_formed, split_plain, unquote
+from tallyframe.functions.fields import fields_well_formed, raw_csv_fields, split_plain, unquote
 
 # Column names of the four record layouts, in field order.
 TORONTO_FIELDS = (
@@ -93,12 +93,11 @@ def quoted_records(lines: DataFrame, fields: Mapping[str, int], on_error: str =
     follows ``on_error``.
     """
     need = min_fields if min_fields is not None else max(fields.values()) + 1
-    parsed = body_lines(lines).select(
-        *keep, F.when(csv_well_formed("line"), F.regexp_extract_all("line", F.lit(CSV_FIELD), 1)).alias("__f"))
+    parsed = body_lines(lines).select(*keep, raw_csv_fields("line").alias("__f"))
+    ok = fields_well_formed(F.col("__f")) & (F.size("__f") >= need)
     # only the fields a job reads are unquoted, as plain column expressions
     named = {name: unquote(F.get(F.col("__f"), i)) for name, i in fields.items()}
-    return emit_where(parsed, F.size("__f") >= need, named, keep, on_error,
-                      f"malformed record or fewer than {need} fields")
+    return emit_where(parsed, ok, named, keep, on_error, f"malformed record or fewer than {need} fields")
 
 
 def typed_fields(df: DataFrame, types: Mapping[str, str], on_error: str = "fail",

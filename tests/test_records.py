@@ -95,3 +95,25 @@ def test_readers_fail_by_default(spark):
     assert prices.typed_prices(price, on_error="drop").count() == 1
     with pytest.raises(Exception, match="price line does not parse"):
         prices.typed_prices(price).collect()
+
+
+def test_long_quoted_field_parses(spark):
+    # made-up line with a very long quoted field holding commas and escaped quotes
+    inner = ('x,""y"" ' * 25000)
+    line = f'1,"{inner}",z'
+    df = spark.createDataFrame([(line,)], "line string")
+    got = df.select(csv_well_formed("line").alias("ok"), csv_fields("line").alias("f"),
+                    csv_field_count("line").alias("n")).first()
+    assert got.ok is True and got.n == 3
+    assert got.f[1] == inner.replace('""', '"') and got.f[2] == "z"
+
+
+def test_many_fields_and_escapes_do_not_exhaust_the_stack(spark):
+    # made-up junk lines: thousands of fields, thousands of escaped quotes
+    many = ",".join(["a"] * 20000)
+    escaped = '1,"' + '""' * 20000 + '",z'
+    df = spark.createDataFrame([(many,), (escaped,)], "line string")
+    got = df.select(csv_well_formed("line").alias("ok"), csv_field_count("line").alias("n")).collect()
+    assert [(r.ok, r.n) for r in got] == [(True, 20000), (True, 3)]
+    value = df.select(csv_fields("line").alias("f")).collect()[1].f[1]
+    assert value == '"' * 20000
