@@ -43,9 +43,11 @@ def raw_csv_fields(line: Column | str) -> Column:
     neither the number of fields nor of escaped quotes can exhaust the
     matcher's stack.  An unterminated quote runs to the end of the line.
     """
-    pieces = F.split(_col(line), '"', -1)
+    line = _col(line)
+    pieces = F.split(line, '"', -1)
     held = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(_HELD))).otherwise(p))
-    return F.split(F.array_join(held, '"'), ",", -1)
+    # lines without a quote (most of them) are a plain split
+    return F.when(line.contains('"'), F.split(F.array_join(held, '"'), ",", -1)).otherwise(split_plain(line))
 
 
 def _field_ok(raw: Column) -> Column:
@@ -55,15 +57,19 @@ def _field_ok(raw: Column) -> Column:
     return ~raw.contains('"') | quoted
 
 
-def fields_well_formed(raw_fields: Column) -> Column:
+def fields_well_formed(raw_fields: Column, line: Column | str | None = None) -> Column:
     """True when every raw field is unquoted without quotes, or fully quoted with only
-    doubled quotes inside."""
-    return F.forall(raw_fields, _field_ok)
+    doubled quotes inside.  Given the ``line``, a line without quotes is
+    accepted without looking at its fields."""
+    check = F.forall(raw_fields, _field_ok)
+    if line is None:
+        return check
+    return F.when(~_col(line).contains('"'), F.lit(True)).otherwise(check)
 
 
 def csv_well_formed(line: Column | str) -> Column:
     """True when every quoted field of the line is closed and ends at a comma."""
-    return fields_well_formed(raw_csv_fields(line))
+    return fields_well_formed(raw_csv_fields(line), line)
 
 
 def unquote(raw: Column) -> Column:
@@ -91,7 +97,7 @@ def csv_fields(line: Column | str) -> Column:
 def csv_field(line: Column | str, index: int) -> Column:
     """Field ``index`` of a quoted CSV line, unquoted; NULL if the line is malformed or too short."""
     raw = raw_csv_fields(line)
-    return F.when(fields_well_formed(raw), unquote(F.get(raw, index)))
+    return F.when(fields_well_formed(raw, line), unquote(F.get(raw, index)))
 
 
 def csv_field_count(line: Column | str) -> Column:

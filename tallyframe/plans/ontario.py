@@ -52,11 +52,12 @@ def line_problems(lines: DataFrame, width: int = WIDTH) -> DataFrame:
 
     ``bad_quote`` (an unterminated quote) wins over ``short`` and ``long``.
     """
-    raw = rec.body_lines(lines).select("line_id", "file_name", "line_no", raw_csv_fields("line").alias("__f"))
+    raw = rec.body_lines(lines).select("line_id", "file_name", "line_no", "line",
+                                       raw_csv_fields("line").alias("__f"))
     checked = raw.select(
         "line_id", "file_name", "line_no",
         F.coalesce(F.size("__f"), F.lit(1)).alias("n_fields"),
-        F.coalesce(fields_well_formed(F.col("__f")), F.lit(True)).alias("__wf"))
+        F.coalesce(fields_well_formed(F.col("__f"), "line"), F.lit(True)).alias("__wf"))
     reason = (F.when(~F.col("__wf"), "bad_quote").when(F.col("n_fields") < width, "short")
               .when(F.col("n_fields") > width, "long"))
     return rec.emit_where(checked, reason.isNotNull(), {

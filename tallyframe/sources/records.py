@@ -93,8 +93,8 @@ def quoted_records(lines: DataFrame, fields: Mapping[str, int], on_error: str =
     follows ``on_error``.
     """
     need = min_fields if min_fields is not None else max(fields.values()) + 1
-    parsed = body_lines(lines).select(*keep, raw_csv_fields("line").alias("__f"))
-    ok = fields_well_formed(F.col("__f")) & (F.size("__f") >= need)
+    parsed = body_lines(lines).select(*keep, "line", raw_csv_fields("line").alias("__f"))
+    ok = fields_well_formed(F.col("__f"), "line") & (F.size("__f") >= need)
     # only the fields a job reads are unquoted, as plain column expressions
     named = {name: unquote(F.get(F.col("__f"), i)) for name, i in fields.items()}
     return emit_where(parsed, ok, named, keep, on_error, f"malformed record or fewer than {need} fields")
