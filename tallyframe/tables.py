@@ -27,29 +27,29 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df
 
 
-def line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of raw lines, spread over the cluster's cores."""
-    return spread(read_table(spark, tables_dir, name), "line_id")
-
-
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_table(spark, tables_dir, "text_lines")
+    """Prose lines.  Tokenizing a line is heavy (up to thousands of words), so the
+    scan is spread over all cores when it is under-partitioned."""
+    return spread(read_table(spark, tables_dir, "text_lines"), "line_id")
+
 
+# Record lines are short and cheap to cut into fields; spreading them would
+# cost more than it saves, so they are read as the scan partitions them.
 
 def toronto_case_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_table(spark, tables_dir, "toronto_case_lines")
+    return read_table(spark, tables_dir, "toronto_case_lines")
 
 
 def ontario_case_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_table(spark, tables_dir, "ontario_case_lines")
+    return read_table(spark, tables_dir, "ontario_case_lines")
 
 
 def player_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_table(spark, tables_dir, "player_lines")
+    return read_table(spark, tables_dir, "player_lines")
 
 
 def price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_table(spark, tables_dir, "price_lines")
+    return read_table(spark, tables_dir, "price_lines")
 
 
 def report_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,9 +33,13 @@ def test_profile_scans_once_and_pushes_header_filter(spark, data_root):
     assert "GreaterThan(line_no,1)" in text
 
 
-def test_parse_runs_after_the_spread(spark, data_root):
+def test_each_line_is_parsed_once(spark, data_root):
     df = ontario.ontario_case_profile(spark, f"{data_root}/sf0.01")
     text = df._jdf.queryExecution().executedPlan().toString()
-    # the only filter below the exchange is the header filter; the CSV regex is not evaluated there
-    scan_side = text.split("Exchange")[-1]
-    assert "RLIKE" not in scan_side
+    # the quote-parity cut appears in one projection, not again in a pushed-down filter
+    assert text.count("array_join(transform(split(") == 1
+
+
+def test_prose_scan_is_spread_when_under_partitioned(spark, data_root):
+    text = plan_text(words.word_counts(spark, f"{data_root}/sf0.01"))
+    assert "REPARTITION_BY_NUM" in text or "RoundRobin" in text or "hashpartitioning(line_id" in text
