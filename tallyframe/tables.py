@@ -33,15 +33,16 @@ def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "text_lines"), "line_id")
 
 
-# Record lines are short and cheap to cut into fields; spreading them would
-# cost more than it saves, so they are read as the scan partitions them.
+# Plain record lines are short and cheap to split; spreading them would cost
+# more than it saves, so they are read as the scan partitions them.  Quoted
+# lines take a heavier cut (quote parity), which repays the spread.
 
 def toronto_case_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "toronto_case_lines")
 
 
 def ontario_case_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ontario_case_lines")
+    return spread(read_table(spark, tables_dir, "ontario_case_lines"), "line_id")
 
 
 def player_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
