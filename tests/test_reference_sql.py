@@ -4,6 +4,8 @@ import datetime
 import decimal
 import math
 
+import os
+
 import duckdb
 import pytest
 
@@ -70,6 +72,29 @@ def rows(it):
     return sorted((tuple(norm(x) for x in r) for r in it), key=repr)
 
 
+def _compare(spark, folder, job, sql):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    assert rows(job(spark, folder).collect()) == rows(con.execute(sql).fetchall())
+
+
+# Jobs whose input handling differs most on dirty rows (NULL lines, repeats, broken fields).
+DIRTY = [(toronto.toronto_case_profile, toronto.TORONTO_CASE_PROFILE_SQL),
+         (ontario.ontario_line_quarantine, ontario.ONTARIO_LINE_QUARANTINE_SQL),
+         (players.player_value_thousands, players.PLAYER_VALUE_THOUSANDS_SQL),
+         (prices.price_line_quarantine, prices.PRICE_LINE_QUARANTINE_SQL),
+         (words.word_counts, words.WORD_COUNTS_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", DIRTY, ids=[c[0].__name__ for c in DIRTY])
+def test_job_matches_reference_sql_on_dirty_tables(spark, data_root, job, sql):
+    folder = f"{data_root}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no table folder with dirty rows")
+    _compare(spark, folder, job, sql)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, data_root, job, sql):
     sf = f"{data_root}/sf0.01"
