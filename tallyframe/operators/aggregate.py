@@ -60,18 +60,18 @@ def share_of_total(df: DataFrame, value: str, within: str | Sequence[str] = (),
                    name: str = "pct") -> DataFrame:
     """Add ``value * 100 / total`` where total sums ``value`` over all rows or per ``within`` group.
 
-    The grand total is a one-row table, so it is broadcast.  Group totals
-    are joined on the group key; adaptive execution broadcasts them when
-    their measured size is small and falls back to a shuffle join otherwise.
+    The grand total is a scalar subquery: computed once (partial sums per
+    task), then used as a constant, with no join.  Group totals are joined on
+    the group key; adaptive execution broadcasts them when their measured
+    size is small and falls back to a shuffle join otherwise.  A zero total
+    (possible for money) gives NULL shares instead of failing the job.
     """
     groups = _names(within)
     if not groups:
-        total = df.agg(F.sum(value).alias("__total"))
-        joined = df.crossJoin(F.broadcast(total))
-    else:
-        total = df.groupBy(*groups).agg(F.sum(value).alias("__total"))
-        joined = df.join(total, on=groups, how="inner")
-    # a zero total (possible for money) gives NULL shares instead of failing the job
+        total = df.agg(F.sum(value)).scalar()
+        return df.withColumn(name, F.try_divide(F.col(value) * 100, total).cast("double"))
+    totals = df.groupBy(*groups).agg(F.sum(value).alias("__total"))
+    joined = df.join(totals, on=groups, how="inner")
     share = F.try_divide(F.col(value) * 100, F.col("__total")).cast("double")
     return joined.withColumn(name, share).drop("__total")
 

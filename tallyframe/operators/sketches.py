@@ -64,13 +64,11 @@ def heavy_hitters(df: DataFrame, key: str, support: float, tolerance: float,
     """
     depth, width = sketch_shape(tolerance / 2.0, delta)
     sketch = count_min_sketch(df, key, depth, width)
-    total = sketch.where(F.col("sketch_row") == 0).agg(F.sum("count").alias("__n"))
+    total = sketch.where(F.col("sketch_row") == 0).agg(F.sum("count")).scalar()
     keys = _cells(df.select(key).distinct(), key, depth, width)
     est = (keys.join(F.broadcast(sketch), on=["sketch_row", "sketch_cell"], how="inner")
            .groupBy(key).agg(F.min("count").alias(name)))
-    return (est.crossJoin(F.broadcast(total))
-            .where(F.col(name) >= F.lit(support) * F.col("__n"))
-            .drop("__n"))
+    return est.where(F.col(name) >= F.lit(support) * total)
 
 
 def approx_quantiles(df: DataFrame, keys: str | Sequence[str], value: str,
