@@ -1,0 +1 @@
+"""The analytics jobs, each over DataFrames and over a folder of line tables."""

@@ -1,0 +1 @@
+"""Readers and writers: line tables, text folders, key/value text, bucket reports."""

@@ -1,0 +1 @@
+"""The jobs as restartable Structured Streaming queries."""
