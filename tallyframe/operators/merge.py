@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,23 +63,28 @@ def upsert_latest(spark: SparkSession, path: str, records: DataFrame, key: str,
     """
     cols = [key, *order, *values, copies]
     existing = _read_existing(spark, path)
+    fresh = records.select(key, line_id, *[c for c in (*order, *values) if c != line_id])
     if existing is None:
-        version = 0
-        state = None
-        fresh = records
+        version, state = 0, None
     else:
         version = existing.agg(F.max("version")).first()[0]
         state = existing.where((F.col("kind") == "state") & (F.col("version") == version)).select(*cols)
         seen = existing.where(F.col("kind") == "line").select(F.col("line_id").alias(line_id))
-        fresh = records.join(seen, on=line_id, how="left_anti")
+        fresh = fresh.join(seen, on=line_id, how="left_anti")
+    # the new lines feed both the state and the ledger; keep them (narrow rows,
+    # spilled to disk as needed) so the input is read and parsed once per load
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        incoming = latest_per_key(fresh, key, order, values, copies)
         if fresh.isEmpty():
-            return state
-    incoming = latest_per_key(fresh, key, order, values, copies)
-    merged = incoming if state is None else merge_latest(state, incoming, key, order, values, copies)
-    new_version = version + 1
-    state_rows = merged.select(*cols, F.lit("state").alias("kind"))
-    line_rows = fresh.select(F.col(key), F.col(line_id).alias("line_id"), F.lit("line").alias("kind"))
-    out = state_rows.unionByName(line_rows, allowMissingColumns=True).withColumn("version", F.lit(new_version))
-    out.write.mode("append").partitionBy("version").parquet(path)
+            return state if state is not None else incoming.select(*cols)
+        merged = incoming if state is None else merge_latest(state, incoming, key, order, values, copies)
+        new_version = version + 1
+        state_rows = merged.select(*cols, F.lit("state").alias("kind"))
+        line_rows = fresh.select(F.col(key), F.col(line_id).alias("line_id"), F.lit("line").alias("kind"))
+        out = state_rows.unionByName(line_rows, allowMissingColumns=True).withColumn("version", F.lit(new_version))
+        out.write.mode("append").partitionBy("version").parquet(path)
+    finally:
+        fresh.unpersist()
     table = spark.read.parquet(path)
     return table.where((F.col("kind") == "state") & (F.col("version") == new_version)).select(*cols)

@@ -76,3 +76,12 @@ def test_key_value_reader_policy(spark):
     assert sorted(tuple(r) for r in parse_key_values(df, on_error="drop").collect()) == [("", 3), ("a", 1)]
     with pytest.raises(Exception, match="without a tab or a number"):
         parse_key_values(df).collect()
+
+
+def test_upsert_of_nothing_writes_nothing(spark, scratch):
+    schema = "row_id bigint, line_id bigint, received_at timestamp_ntz, outcome string, city string"
+    empty = spark.createDataFrame([], schema)
+    path = os.path.join(scratch, "empty")
+    kw = dict(key="row_id", line_id="line_id", order=("received_at", "line_id"), values=("outcome", "city"))
+    assert upsert_latest(spark, path, empty, **kw).count() == 0
+    assert not os.path.exists(path)
