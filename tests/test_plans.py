@@ -43,3 +43,17 @@ def test_each_line_is_parsed_once(spark, data_root):
 def test_prose_scan_is_spread_when_under_partitioned(spark, data_root):
     text = plan_text(words.word_counts(spark, f"{data_root}/sf0.01"))
     assert "REPARTITION_BY_NUM" in text or "RoundRobin" in text or "hashpartitioning(line_id" in text
+
+
+PURE = [words.word_counts, words.top_words, words.approx_word_frequencies, words.approx_heavy_words,
+        toronto.toronto_cases_by_area, ontario.city_share_of_total, ontario.ontario_case_dashboard,
+        ontario.ontario_outcome_share_by_age_group, players.nationality_value_share, players.valuation_ranking,
+        prices.high_frequency_buckets, prices.approx_high_quantiles]
+
+
+@pytest.mark.parametrize("job", PURE, ids=[q.__name__ for q in PURE])
+def test_no_cross_joins(spark, data_root, job):
+    df = job(spark, f"{data_root}/sf0.01")
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
