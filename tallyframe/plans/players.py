@@ -40,14 +40,23 @@ def priced(records: DataFrame) -> DataFrame:
 
 
 def valuation(records: DataFrame, include_zero: bool = False, by: tuple[str, ...] = ("nationality",),
-              count: str | None = None) -> DataFrame:
+              count: str | None = None, on_error: str = "drop") -> DataFrame:
     """Total value in thousands per ``by`` and currency, as DOUBLE (summed as decimals).
 
     Only ok values count; ``include_zero`` also keeps zero values, so groups
-    whose values are all zero appear with total 0.
+    whose values are all zero appear with total 0.  A malformed value is left
+    out (``on_error="drop"``) or stops the job (``on_error="fail"``); values
+    with an unknown suffix are always left out.
     """
     statuses = [OK, ZERO] if include_zero else [OK]
-    kept = priced(records).where(F.col("status").isin(statuses))
+    rows = priced(records)
+    if on_error == "fail":
+        message = F.concat(F.lit("malformed money value at line_id "), F.col("line_id").cast("string"))
+        rows = rows.where(F.when(F.col("status") == MALFORMED, F.raise_error(message).cast("boolean"))
+                          .otherwise(F.lit(True)))
+    elif on_error != "drop":
+        raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
+    kept = rows.where(F.col("status").isin(statuses))
     aggs = [F.sum("amount_k").alias("__total")]
     if count:
         aggs.append(F.count(F.lit(1)).alias(count))

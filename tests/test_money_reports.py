@@ -67,3 +67,11 @@ def test_share_of_total_sums_to_100(spark):
 def test_share_of_zero_total_is_null(spark):
     df = spark.createDataFrame([("a", 0.0), ("b", 0.0)], "k string, v double")
     assert [r.pct for r in aggregate.share_of_total(df, "v").collect()] == [None, None]
+
+
+def test_valuation_fails_on_malformed_values_when_asked(spark):
+    import pytest
+    recs = players.player_records(player_lines(spark))
+    with pytest.raises(Exception, match="malformed money value"):
+        players.valuation(recs, on_error="fail").collect()
+    assert players.valuation(recs, on_error="drop").count() == 3
