@@ -117,3 +117,34 @@ def test_many_fields_and_escapes_do_not_exhaust_the_stack(spark):
     assert [(r.ok, r.n) for r in got] == [(True, 20000), (True, 3)]
     value = df.select(csv_fields("line").alias("f")).collect()[1].f[1]
     assert value == '"' * 20000
+
+
+def test_parser_round_trip_against_python_csv(spark):
+    import csv
+    import random
+    rng = random.Random(7)
+    alphabet = ['a', 'b', ' ', ',', '"', 'é', '\t']
+
+    def field():
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+
+    def render(value):
+        if '"' in value or "," in value or (value and rng.random() < 0.3):
+            return '"' + value.replace('"', '""') + '"'
+        return value
+
+    cases = []
+    for _ in range(600):
+        fields = [field() for _ in range(rng.randint(1, 8))]
+        cases.append((",".join(render(f) for f in fields), fields))
+    df = spark.createDataFrame([(line,) for line, _ in cases], "line string")
+    got = df.select("line", csv_well_formed("line").alias("ok"), csv_fields("line").alias("f")).collect()
+    by_line = {r.line: (r.ok, r.f) for r in got}
+    for line, fields in cases:
+        if line:  # Python's reader gives no fields at all for an empty line
+            assert next(csv.reader([line])) == fields      # the rendering is valid CSV
+        assert by_line[line] == (True, fields), line
+    # cutting a line inside a quoted field leaves an unterminated quote
+    cut = [line[: line.rindex('"')] for line, _ in cases if line.endswith('"')]
+    flags = spark.createDataFrame([(c,) for c in cut], "line string").select(csv_well_formed("line")).collect()
+    assert cut and not any(r[0] for r in flags)
