@@ -75,3 +75,27 @@ def test_valuation_fails_on_malformed_values_when_asked(spark):
     with pytest.raises(Exception, match="malformed money value"):
         players.valuation(recs, on_error="fail").collect()
     assert players.valuation(recs, on_error="drop").count() == 3
+
+
+def test_money_routing_matches_a_python_rendering(spark):
+    import random
+    import re
+    from decimal import Decimal as D
+    rng = random.Random(5)
+    # made-up money strings, many of them deliberately broken
+    parts = ["€", "£", "1", "0", "2.5", ".", "K", "M", "m", "x", ""]
+    values = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 4))) for _ in range(500)]
+
+    def route(v):
+        if len(v) <= 1:
+            return "malformed", None
+        if len(v) == 2:
+            return "zero", D("0.000")
+        middle, last = v[1:-1], v[-1]
+        if last in "KM" and re.fullmatch(r"[0-9]+(\.[0-9]+)?", middle):
+            return "ok", (D(middle) * (1000 if last == "M" else 1)).quantize(D("0.001"))
+        return ("malformed", None) if last in "KM" else ("unknown_suffix", None)
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [(r.s, r.a) for r in df.select(value_status("v").alias("s"), amount_thousands("v").alias("a")).collect()]
+    assert got == [route(v) for v in values]

@@ -73,3 +73,24 @@ def test_hot_word_is_counted_exactly_with_partial_aggregation(spark):
     assert "partial_count" in plan
     buckets = {r.n: r.members for r in words.bucket_words_by_frequency(df).collect()}
     assert buckets[3000] == ["hot"]
+
+
+def test_tokens_and_words_match_a_python_rendering(spark):
+    import random
+    import re
+    rng = random.Random(11)
+    # made-up text built from separators, punctuation, accents, emoji and other whitespace
+    alphabet = ["a", "B", "é", "\U0001F600", " ", "\t", "\r", "\f", "\u000b", " ", ",", ".", "!",
+                "'", "-", '"', "(", "?", "*", "[", "]", ":", ";"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(400)] + [None]
+    df = text(spark, lines)
+    got = sorted((r.line_id, r.pos, r.token) for r in words.explode_tokens(df).collect())
+    expected = sorted((i + 1, p + 1, tok) for i, line in enumerate(lines) if line is not None
+                      for p, tok in enumerate(re.findall(r"[^ \t\n\r\f]+", line)))
+    assert got == expected
+    strip = str.maketrans("", "", "?*[],.!:-';")
+    counts = {}
+    for _, _, tok in expected:
+        w = tok.translate(strip)
+        counts[w] = counts.get(w, 0) + 1
+    assert {r.word: r.n for r in words.count_words(df).collect()} == counts
