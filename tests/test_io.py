@@ -85,3 +85,21 @@ def test_upsert_of_nothing_writes_nothing(spark, scratch):
     kw = dict(key="row_id", line_id="line_id", order=("received_at", "line_id"), values=("outcome", "city"))
     assert upsert_latest(spark, path, empty, **kw).count() == 0
     assert not os.path.exists(path)
+
+
+def test_key_value_random_round_trip(spark, scratch):
+    import random
+    rng = random.Random(3)
+    # made-up keys: quotes, commas, edge spaces, accents, form feeds and the empty key
+    alphabet = ['a', 'Z', ' ', '"', ',', 'é', '\f', '\u000b', '<>', '%']
+    keys = {"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(300)}
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(sorted(keys))], "k string, n bigint")
+    path = os.path.join(scratch, "random-kv")
+    write_key_values(df, path, "k", "n")
+    assert sorted((r.key, r.value) for r in read_key_values(spark, path).collect()) == sorted(
+        (k, i) for i, k in enumerate(sorted(keys)))
+    lines = []
+    for name in sorted(n for n in os.listdir(path) if n.startswith("part-")):
+        with open(os.path.join(path, name), encoding="utf-8", newline="") as fh:
+            lines.extend(fh.read().split("\n")[:-1])
+    assert [ln.split("\t")[0] for ln in lines] == sorted(keys)   # key order across part files
