@@ -148,3 +148,24 @@ def test_parser_round_trip_against_python_csv(spark):
     cut = [line[: line.rindex('"')] for line, _ in cases if line.endswith('"')]
     flags = spark.createDataFrame([(c,) for c in cut], "line string").select(csv_well_formed("line")).collect()
     assert cut and not any(r[0] for r in flags)
+
+
+def test_legacy_repair_matches_a_python_rendering(spark):
+    import random
+    rng = random.Random(9)
+    # made-up lines with zero, one, two or more quotes
+    alphabet = ["a", ",", '"', " ", "b"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(500)]
+
+    def legacy(line):
+        if '"' not in line:
+            return line.split(",")
+        first = line.index('"')
+        second = line.find('"', first + 1)
+        if second < 0:
+            return None
+        return (line[:first] + line[first + 1:second].replace(",", "") + line[second + 1:]).split(",")
+
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r.f for r in df.select(legacy_fields("line").alias("f")).collect()]
+    assert got == [legacy(x) for x in lines]
