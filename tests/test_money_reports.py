@@ -99,3 +99,41 @@ def test_money_routing_matches_a_python_rendering(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [(r.s, r.a) for r in df.select(value_status("v").alias("s"), amount_thousands("v").alias("a")).collect()]
     assert got == [route(v) for v in values]
+
+
+def test_bucket_report_parsing_matches_a_python_rendering(spark):
+    import random
+    rng = random.Random(13)
+    # made-up report bodies: mixed separators, blank members, edge spaces and quotes
+    names = ["A", "B c", " D ", '"E"', "F-G", ""]
+    bodies = []
+    for _ in range(120):
+        recs = []
+        for n in rng.sample(range(1, 50), rng.randint(1, 5)):
+            members = rng.sample(names, rng.randint(1, 3))
+            recs.append(f"{n}\t" + "".join(rng.choice([", , ", ", "]) + m for m in members))
+        sep = rng.choice(["<>", "\n"])
+        bodies.append(sep.join(recs) + rng.choice(["", sep]))
+
+    def parse(body):
+        out = []
+        for rec in body.replace("<>", "\n").split("\n"):
+            if not rec:
+                continue
+            n, rest = rec.split("\t", 1)
+            members = [m for m in rest.split(", ") if m] or [""]
+            out.extend((int(n), m) for m in members)
+        return out
+
+    df = spark.createDataFrame([(i, "City", b) for i, b in enumerate(bodies)], "report_id bigint, section string, body string")
+    got = sorted((r.report_id, r.n, r.member) for r in parse_bucket_reports(df).collect())
+    assert got == sorted((i, n, m) for i, b in enumerate(bodies) for n, m in parse(b))
+
+
+def test_week_start_is_the_monday_on_or_before(spark):
+    import datetime as dt
+    from tallyframe.functions.dates import week_start
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(800)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = [r.w for r in df.select(week_start("d").alias("w")).collect()]
+    assert got == [d - dt.timedelta(days=d.weekday()) for d in days]
