@@ -11,7 +11,17 @@ Jobs and their arguments::
     valuation         INPUT SUMS RANKED QUARANTINE
     dates-by-high     INPUT OUTPUT QUARANTINE
 
-Every output folder must not exist yet.
+Streams over a landing folder of line files (each run processes what has
+landed since the last run, then stops; keep CHECKPOINT between runs):
+
+    stream-words      SOURCE OUTPUT CHECKPOINT
+    stream-outcomes   SOURCE OUTPUT CHECKPOINT
+    stream-weekly     SOURCE OUTPUT LATE CHECKPOINT
+    stream-valuation  SOURCE OUTPUT QUARANTINE CHECKPOINT
+    stream-highs      SOURCE OUTPUT CHECKPOINT
+    stream-dashboard  SOURCE OUTPUT CHECKPOINT
+
+Every batch output folder must not exist yet.
 """
 
 from __future__ import annotations
@@ -20,6 +30,7 @@ import sys
 
 from tallyframe import session
 from tallyframe.plans import jobs, ontario
+from tallyframe.streaming import streams
 
 JOBS = {
     "word-count": (jobs.word_count, 3),
@@ -30,6 +41,12 @@ JOBS = {
     "players": (jobs.players_by_nationality, 3),
     "valuation": (jobs.valuation, 4),
     "dates-by-high": (jobs.dates_by_high, 3),
+    "stream-words": (streams.run_word_count, 3),
+    "stream-outcomes": (streams.run_outcome_counts, 3),
+    "stream-weekly": (streams.run_weekly_cases, 4),
+    "stream-valuation": (streams.run_player_valuation, 4),
+    "stream-highs": (streams.run_dates_by_high, 3),
+    "stream-dashboard": (streams.run_dashboard, 3),
 }
 
 

@@ -141,3 +141,12 @@ def test_dates_by_high_job_writes_a_folder_per_ticker(spark, scratch):
     assert [r.value for r in spark.read.text(os.path.join(out, "symbol=T")).collect()] == [
         "9.5\t12/30/2020, 01/05/2021", "10.0\t01/06/2021"]
     assert [r.reason for r in spark.read.parquet(bad).collect()] == ["bad_number"]
+
+
+def test_cli_stream_runs_resume(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    spark.createDataFrame([(1, "d", 1, None, "a b")], streams.LINE_SCHEMA).write.parquet(landing, mode="append")
+    assert cli.main(["stream-words", landing, out, ckpt]) == 0
+    spark.createDataFrame([(2, "d", 2, None, "a")], streams.LINE_SCHEMA).write.parquet(landing, mode="append")
+    assert cli.main(["stream-words", landing, out, ckpt]) == 0
+    assert {r.word: r.n for r in streams.latest(spark, out, ["word"]).collect()} == {"a": 2, "b": 1}
