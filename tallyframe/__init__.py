@@ -12,6 +12,9 @@ Packages:
 * ``tallyframe.operators``  reusable aggregations (counts, buckets, shares, sketches, merges)
 * ``tallyframe.plans``      the analytics jobs, over DataFrames and over a folder of tables
 * ``tallyframe.streaming``  the same jobs as restartable Structured Streaming queries
+
+The command line (``python -m tallyframe``) runs the file-to-file jobs and the
+streams; see ``tallyframe.__main__``.
 """
 
 __version__ = "0.1.0"
