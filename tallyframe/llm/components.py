@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tallyframe import session
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet in the cluster's shared folder and read it back.
 
     This cuts the lineage: lost executors cost the stages after it only.
     """
     spark = df.sparkSession
     folder = session.fresh_folder(spark, label)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return spark.read.schema(df.schema).parquet(folder)
 
 
