@@ -207,26 +207,34 @@ def score(model: dict, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(scores) if scores else np.zeros(0)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> DataFrame:
-    """Score every document; ``labels`` (``doc_id``, ``label`` of 0 or 1) are those to learn from.
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> dict:
+    """Train the network on at most ``per_label`` documents of each label.
+
+    ``labels`` has ``doc_id`` and ``label`` (0 or 1).
+    """
+    return train(*labelled_sample(docs, labels, per_label))
+
+
+def apply(docs: DataFrame, model: dict) -> DataFrame:
+    """Score every document with a trained network.
 
     Returns ``doc_id`` and ``score`` (0 to 1) for each row of ``docs``.  The text alone is scored,
-    all of it: a NULL or blank one as an empty window, repeated rows alike.  Without labels
-    scores say nothing but are still given.  Other columns are ignored.  The network is
-    trained on at most ``per_label`` documents of each label.
+    all of it: a NULL or blank one as an empty window, repeated rows alike.  A model
+    trained without labels gives scores that say nothing.  Other columns are ignored.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train(*labelled_sample(docs, labels, per_label)))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(score(model.value, batch["text"]))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(score(shared.value, batch["text"]))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(scores, "doc_id bigint, score double")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the documents table, learning from the labels of four fifths of the documents."""
-    return score_toxicity(read_table(spark, tables_dir, "documents"), training_labels(spark, tables_dir)).select(
+    docs = read_table(spark, tables_dir, "documents")
+    return apply(docs, fit(docs, training_labels(spark, tables_dir))).select(
         "doc_id", (part_of_ids(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
