@@ -31,8 +31,8 @@ from tallyframe.tables import read_table
 WINDOW = 1024
 #: Id that ends every document.
 END_ID = 0
-#: Words whose ids a task remembers.
-REMEMBERED = 300_000
+#: Words whose ids a task remembers: the first that it meets, which hold the frequent ones.
+REMEMBERED = 800_000
 
 # The split pattern that the vocabulary's byte-pair merges were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,9 +47,9 @@ class _WordIds(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[word] = np.array(self.encode(" " + word), "<u4").tobytes()
+        ids = np.array(self.encode(" " + word), "<u4").tobytes()
+        if len(self) < REMEMBERED:
+            self[word] = ids
         return ids
 
 
