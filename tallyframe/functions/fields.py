@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stands for a comma inside quotes while a line is cut into fields.
-_HELD = "\u0000"
+# While a line is cut into fields, a NUL is written as NUL z and a comma inside quotes as NUL c.
+_NUL, _HELD_NUL, _HELD_COMMA = "\u0000", "\u0000z", "\u0000c"
 # The one-span quote repair of older outputs: text before the first quote,
 # between the first and second quote, and after the second quote.
 LEGACY_SPAN = r'(?s)^([^"]*)"([^"]*)"(.*)$'
@@ -37,28 +37,53 @@ def field(fields: Column, index: int) -> Column:
 def raw_csv_fields(line: Column | str) -> Column:
     """Fields of a CSV line with their quotes still on.
 
-    A character is inside quotes when an odd number of quotes precede it,
-    so the line is cut at every quote, commas in the odd pieces are held,
-    and the rest splits on commas.  No regular expression is involved, so
-    neither the number of fields nor of escaped quotes can exhaust the
-    matcher's stack.  An unterminated quote runs to the end of the line.
+    A quote opens a quoted field at the start of a field only; elsewhere it is text.
+    Lines are first cut by quote parity: at every quote, then at the commas outside
+    the odd pieces.  No regular expression is involved, so neither the number of fields
+    nor of escaped quotes can exhaust the matcher's stack.  Where that cut leaves a
+    quote out of place, the line is put together comma by comma.  An unterminated quote
+    runs to the end of the line.
     """
     line = _col(line)
-    pieces = F.split(line, '"', -1)
-    held = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(_HELD))).otherwise(p))
+    pieces = F.split(F.replace(line, F.lit(_NUL), F.lit(_HELD_NUL)), '"', -1)
+    held = F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(_HELD_COMMA))).otherwise(p))
+    restored = F.transform(F.split(F.array_join(held, '"'), ",", -1), lambda f: F.replace(
+        F.replace(f, F.lit(_HELD_COMMA), F.lit(",")), F.lit(_HELD_NUL), F.lit(_NUL)))
+    by_parity = F.transform(F.array(restored), lambda fields: F.when(
+        F.forall(fields, lambda f: ~f.contains('"') | _closed(f)), fields).otherwise(_joined_pieces(split_plain(line))))
     # lines without a quote (most of them) are a plain split
-    return F.when(line.contains('"'), F.split(F.array_join(held, '"'), ",", -1)).otherwise(split_plain(line))
+    return F.when(line.contains('"'), F.get(by_parity, 0)).otherwise(split_plain(line))
 
 
-def _field_ok(raw: Column) -> Column:
+def _joined_pieces(pieces: Column) -> Column:
+    """Put the comma-separated pieces of quoted fields back together.
+
+    A field that starts with a quote ends at the first comma before which it has an even number of quotes.
+    """
+    def add(done: Column, piece: Column) -> Column:
+        field = F.when(done["open"].isNotNull(), F.concat(done["open"], F.lit(","), piece)).otherwise(piece)
+        quotes = F.length(field) - F.length(F.replace(field, F.lit('"'), F.lit("")))
+        is_open = field.startswith('"') & (quotes % 2 == 1)
+        return F.struct(F.when(is_open, done["fields"]).otherwise(F.array_append(done["fields"], field)).alias("fields"),
+                        F.when(is_open, field).alias("open"))
+
+    start = F.struct(F.array().cast("array<string>").alias("fields"), F.lit(None).cast("string").alias("open"))
+    return F.aggregate(pieces, start, add, lambda done: F.when(
+        done["open"].isNotNull(), F.array_append(done["fields"], done["open"])).otherwise(done["fields"]))
+
+
+def _closed(raw: Column) -> Column:
     inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
-    quoted = (raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-              & ~F.replace(inner, F.lit('""'), F.lit("")).contains('"'))
-    return ~raw.contains('"') | quoted
+    return (raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+            & ~F.replace(inner, F.lit('""'), F.lit("")).contains('"'))
+
+
+def _field_ok(raw: Column) -> Column:
+    return ~raw.startswith('"') | _closed(raw)
 
 
 def fields_well_formed(raw_fields: Column, line: Column | str | None = None) -> Column:
-    """True when every raw field is unquoted without quotes, or fully quoted with only
+    """True when every raw field does not start with a quote, or is fully quoted with only
     doubled quotes inside.  Given the ``line``, a line without quotes is
     accepted without looking at its fields."""
     check = F.forall(raw_fields, _field_ok)
@@ -73,16 +98,15 @@ def csv_well_formed(line: Column | str) -> Column:
 
 
 def unquote(raw: Column) -> Column:
-    """A raw field's value: outer quotes removed, ``""`` read as ``"``, held commas restored.
+    """A raw field's value: outer quotes removed, ``""`` read as ``"`` inside them.
 
     An unterminated field (no closing quote) keeps everything after its opening quote.
     """
     opened = raw.startswith('"')
     closed = opened & raw.endswith('"') & (F.length(raw) >= 2)
-    body = (F.when(closed, F.substr(raw, F.lit(2), F.length(raw) - 2))
-            .when(opened, F.substr(raw, F.lit(2), F.length(raw) - 1))
+    return (F.when(closed, F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"')))
+            .when(opened, F.replace(F.substr(raw, F.lit(2), F.length(raw) - 1), F.lit('""'), F.lit('"')))
             .otherwise(raw))
-    return F.replace(F.replace(body, F.lit('""'), F.lit('"')), F.lit(_HELD), F.lit(","))
 
 
 def csv_fields(line: Column | str) -> Column:

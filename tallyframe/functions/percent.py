@@ -13,10 +13,10 @@ def _col(c: Column | str) -> Column:
 def percent_text(pct: Column | str) -> Column:
     """Dashboard text of a percentage: ``50 %``, ``12.5 %``, ``66.666 %``, ``0.0001 %``.
 
-    The number is written with 12 fraction digits (through a decimal, so
-    never in exponent form), trailing zeros and then a bare point are
+    The number is written with 12 fraction digits (never in exponent form,
+    whatever the session's settings), trailing zeros and then a bare point are
     removed, and the first six characters are kept without rounding.
     """
-    fixed = _col(pct).cast("decimal(38,12)").cast("string")
+    fixed = F.when(_col(pct).isNotNull(), F.format_string("%.12f", _col(pct).cast("double")))
     trimmed = F.regexp_replace(F.regexp_replace(fixed, r"0+$", ""), r"\.$", "")
     return F.concat(F.substring(trimmed, 1, 6), F.lit(" %"))

@@ -9,6 +9,8 @@ input row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,8 +72,9 @@ def share_of_total(df: DataFrame, value: str, within: str | Sequence[str] = (),
     if not groups:
         total = df.agg(F.sum(value)).scalar()
         return df.withColumn(name, F.try_divide(F.col(value) * 100, total).cast("double"))
-    totals = df.groupBy(*groups).agg(F.sum(value).alias("__total"))
-    joined = df.join(totals, on=groups, how="inner")
+    totals = df.groupBy(*[F.col(g).alias(f"__{g}") for g in groups]).agg(F.sum(value).alias("__total"))
+    same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"__{g}")) for g in groups])  # NULL groups have shares too
+    joined = df.join(totals, on=same, how="inner").drop(*[f"__{g}" for g in groups])
     share = F.try_divide(F.col(value) * 100, F.col("__total")).cast("double")
     return joined.withColumn(name, share).drop("__total")
 

@@ -48,8 +48,10 @@ def merge_latest(state: DataFrame, incoming: DataFrame, key: str, order: Sequenc
 def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise  # a table that exists but cannot be read must not be loaded as a new one
 
 
 def upsert_latest(spark: SparkSession, path: str, records: DataFrame, key: str, line_id: str,

@@ -27,16 +27,17 @@ def sketch_shape(epsilon: float, delta: float) -> tuple[int, int]:
     return max(1, math.ceil(math.log(1.0 / delta))), max(1, math.ceil(math.e / epsilon))
 
 
-def _cells(df: DataFrame, key: str, depth: int, width: int) -> DataFrame:
-    rows = df.select(key, F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("sketch_row"))
-    return rows.select(key, "sketch_row",
+def _cells(df: DataFrame, key: str, depth: int, width: int, *keep: str) -> DataFrame:
+    rows = df.select(key, *keep, F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("sketch_row"))
+    return rows.select(key, *keep, "sketch_row",
                        F.pmod(F.xxhash64("sketch_row", key), F.lit(width)).alias("sketch_cell"))
 
 
 def count_min_sketch(df: DataFrame, key: str, depth: int, width: int) -> DataFrame:
-    """The sketch as ``(sketch_row, sketch_cell, count)``; at most ``depth * width`` rows."""
-    cells = _cells(df, key, depth, width)
-    return cells.groupBy("sketch_row", "sketch_cell").agg(F.count(F.lit(1)).alias("count"))
+    """The sketch of a table of counts (``key``, ``n``) as ``(sketch_row, sketch_cell, count)``;
+    at most ``depth * width`` rows."""
+    cells = _cells(df, key, depth, width, "n")
+    return cells.groupBy("sketch_row", "sketch_cell").agg(F.sum("n").alias("count"))
 
 
 def estimate_frequencies(df: DataFrame, key: str, epsilon: float, delta: float,
@@ -47,28 +48,26 @@ def estimate_frequencies(df: DataFrame, key: str, epsilon: float, delta: float,
     ``epsilon`` times the row count, except with probability ``delta`` per key.
     """
     depth, width = sketch_shape(epsilon, delta)
-    sketch = count_min_sketch(df, key, depth, width)
-    keys = _cells(df.select(key).distinct(), key, depth, width)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))  # one sketch update per distinct key
+    sketch = count_min_sketch(counts, key, depth, width)
+    keys = _cells(counts.select(key), key, depth, width)
     joined = keys.join(F.broadcast(sketch), on=["sketch_row", "sketch_cell"], how="inner")
     return joined.groupBy(key).agg(F.min("count").alias(name))
 
 
-def heavy_hitters(df: DataFrame, key: str, support: float, tolerance: float,
-                  name: str = "est_n", delta: float = 1e-4) -> DataFrame:
-    """Keys whose share of all rows is at least ``support``, with count-min estimates.
+def heavy_hitters(df: DataFrame, key: str, support: float, tolerance: float, name: str = "est_n") -> DataFrame:
+    """Keys whose share of all rows is at least ``support``, with estimated counts.
 
-    Every key at or above the support is returned (estimates never
-    undercount).  The sketch is sized for half the tolerance, so a key below
-    ``support - tolerance`` or an estimate off by more than ``tolerance``
-    needs several independent hash collisions at once.
+    One pass with Spark's mergeable frequent-items summary.  It tracks so many keys that an
+    estimate is off by less than half the ``tolerance`` of all rows.  Keys are kept from
+    half the tolerance below the support on, so none that reaches it is missed, and none
+    below ``support - tolerance`` is returned.
     """
-    depth, width = sketch_shape(tolerance / 2.0, delta)
-    sketch = count_min_sketch(df, key, depth, width)
-    total = sketch.where(F.col("sketch_row") == 0).agg(F.sum("count")).scalar()
-    keys = _cells(df.select(key).distinct(), key, depth, width)
-    est = (keys.join(F.broadcast(sketch), on=["sketch_row", "sketch_cell"], how="inner")
-           .groupBy(key).agg(F.min("count").alias(name)))
-    return est.where(F.col(name) >= F.lit(support) * total)
+    least = support - tolerance / 2
+    tracked = math.ceil(8 / tolerance)
+    found = df.agg(F.expr(f"approx_top_k({key}, {math.ceil(1.5 / least)}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= F.lit(least) * F.col("total"))
+            .select(F.col("item").alias(key), F.col("count").alias(name)))
 
 
 def approx_quantiles(df: DataFrame, keys: str | Sequence[str], value: str,

@@ -82,8 +82,11 @@ def value_quarantine(records: DataFrame) -> DataFrame:
 def nationality_shares(records: DataFrame, symbol: str = "€") -> DataFrame:
     """Each nationality's share of all ok value in one currency, with percent text."""
     kept = priced(records).where((F.col("status") == OK) & (F.col("currency") == symbol))
-    totals = kept.groupBy("nationality").agg(F.sum("amount_k").cast("double").alias("total_k"))
-    shares = aggregate.share_of_total(totals, "total_k")
+    totals = aggregate.sum_by(kept, "nationality", "amount_k")
+    # both sides of the division are exact decimal sums, so the share does not depend on task order
+    everything = totals.agg(F.sum("total").cast("double")).scalar()
+    shares = totals.select("nationality", F.col("total").cast("double").alias("total_k"))
+    shares = shares.withColumn("pct", F.try_divide(F.col("total_k") * 100, everything))
     return shares.select("nationality", "total_k", "pct", percent_text("pct").alias("pct_text"))
 
 

@@ -17,10 +17,11 @@ from tallyframe.operators import aggregate, sketches
 from tallyframe.sources import records as rec
 from tallyframe.sources.tables_out import write_table
 
-# A plain decimal number (the high), a decimal with an optional sign, and an integer.
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER = r"^[+-]?[0-9]+$"
+# A plain decimal number (the high), a decimal with an optional sign, and an integer.  They end
+# with \z because $ would also accept a line end after the number.
+PLAIN_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
+SIGNED_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER = r"\A[+-]?[0-9]+\z"
 WIDTH = len(rec.PRICE_FIELDS)
 
 
@@ -88,7 +89,7 @@ def _checked(lines: DataFrame) -> DataFrame:
     numbers_ok = F.lit(True)
     for name in ("open", "high", "low", "last", "change"):
         numbers_ok = numbers_ok & cols[name].rlike(SIGNED_DECIMAL)
-    numbers_ok = numbers_ok & cols["volume"].rlike(INTEGER)
+    numbers_ok = numbers_ok & cols["volume"].rlike(INTEGER) & cols["volume"].try_cast("bigint").isNotNull()
     reason = (F.when(F.coalesce(F.size("f"), F.lit(0)) < WIDTH, "short")
               .when(cols["trade_date"].isNull(), "bad_date")
               .when(~numbers_ok, "bad_number"))
@@ -101,7 +102,7 @@ def typed_prices(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     cols = _typed_columns(F.col("f"))
     typed = {"line_id": F.col("line_id"), "symbol": symbol("file_name"), "trade_date": cols["trade_date"]}
     typed.update({c: cols[c].cast("double") for c in ("open", "high", "low", "last", "change")})
-    typed["volume"] = cols["volume"].cast("bigint")
+    typed["volume"] = cols["volume"].try_cast("bigint")
     return rec.emit_where(checked, F.col("reason").isNull(), typed, on_error=on_error,
                           what="price line does not parse")
 
@@ -192,7 +193,7 @@ c AS (SELECT *, try_strptime(f[1], '%m/%d/%Y')::DATE AS d,
              regexp_full_match(f[2], '[+-]?[0-9]+(\.[0-9]+)?') AND regexp_full_match(f[3], '[+-]?[0-9]+(\.[0-9]+)?')
              AND regexp_full_match(f[4], '[+-]?[0-9]+(\.[0-9]+)?') AND regexp_full_match(f[5], '[+-]?[0-9]+(\.[0-9]+)?')
              AND regexp_full_match(f[6], '[+-]?[0-9]+(\.[0-9]+)?') AND regexp_full_match(f[7], '[+-]?[0-9]+')
-             AS numbers_ok
+             AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL AS numbers_ok
       FROM r),
 q AS (SELECT *, CASE WHEN len(f) < 7 THEN 'short' WHEN d IS NULL THEN 'bad_date'
                      WHEN NOT numbers_ok THEN 'bad_number' END AS reason FROM c)

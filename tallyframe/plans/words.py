@@ -77,11 +77,14 @@ def stripped_token_rows(lines: DataFrame, text: str = "line") -> DataFrame:
     return toks.select("line_id", "pos", "token", strip_punctuation("token").alias("word"))
 
 
-def distinct_words_per_document(lines: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct words per ``file_name`` (HyperLogLog++, ~1% standard error)."""
+def distinct_words_per_document(lines: DataFrame, log_size: int = 13) -> DataFrame:
+    """Approximate distinct words per ``file_name``.
+
+    The HyperLogLog sketch starts small and grows to ``2 ** log_size`` registers (about 1% standard error).
+    """
     words = explode_words(lines, keep=("file_name",))
     return (words.groupBy("file_name")
-            .agg(F.approx_count_distinct("word", rsd=relative_error).cast("bigint").alias("approx_words")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", log_size)).cast("bigint").alias("approx_words")))
 
 
 # ---------------------------------------------------------------- table form
@@ -143,7 +146,7 @@ def approx_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words making up at least 0.1% of all tokens, found with a count-min sketch."""
+    """Words making up at least 0.1% of all tokens, found approximately."""
     words = explode_words(tables.text_lines(spark, tables_dir))
     return sketches.heavy_hitters(words, "word", support=0.001, tolerance=0.0005)
 

@@ -47,6 +47,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     # spark.checkpoint.dir is fixed when the context starts; register a folder instead
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
     return spark.sparkContext.getCheckpointDir()
@@ -65,14 +67,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local(path: str) -> bool:
-    """True for paths on the local or mounted file system."""
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder when the path is on a mounted file system."""
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)

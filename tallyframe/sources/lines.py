@@ -5,7 +5,7 @@ and it does not number lines.  :func:`read_numbered_lines` numbers them
 without moving the lines: within one task a block's lines arrive in file
 order, so a line's number is its position in its block plus the line count
 of the file's earlier blocks.  Only one small row per block is aggregated
-and joined back, broadcast when the number of blocks is provably small.
+and joined back.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-# Broadcast the per-block offsets when at most this many blocks can exist.
-MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -42,26 +39,6 @@ def _folder_prefix(path: str) -> str:
     return bare.rstrip("/") + "/"
 
 
-def _bytes(setting: str) -> int:
-    m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]*)\s*", setting)
-    if not m:
-        return 0
-    return int(m.group(1)) * _UNITS.get(m.group(2).lower(), 1)
-
-
-def block_bound(spark: SparkSession, scan: DataFrame) -> int:
-    """Upper bound on the file blocks a text scan reads.
-
-    Spark packs blocks into a task up to ``spark.sql.files.maxPartitionBytes``
-    and charges each block at least ``spark.sql.files.openCostInBytes``, so a
-    task holds at most ``maxPartitionBytes / openCostInBytes + 1`` blocks.
-    The task count is known from planning alone.
-    """
-    max_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")) or (128 << 20)
-    open_cost = _bytes(spark.conf.get("spark.sql.files.openCostInBytes", "4m")) or (4 << 20)
-    return scan.rdd.getNumPartitions() * (max_bytes // max(open_cost, 1) + 1)
-
-
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file, line_no, line`` for every line under ``path``; ``file`` is relative to it."""
     raw = (spark.read.option("recursiveFileLookup", "true").text(path)
@@ -74,11 +51,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = blocks.select("__path", "__block", "__first",
                             F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
     prefix = _folder_prefix(path)
-    # One offset row per block: broadcast when the block count is provably
-    # small, so the lines are not shuffled; otherwise adaptive execution picks
-    # the join from the measured size.
-    if block_bound(spark, raw) <= MAX_BROADCAST_BLOCKS:
-        offsets = F.broadcast(offsets)
+    # one row per block; adaptive execution picks the join from its measured size
     numbered = raw.join(offsets, on=["__path", "__block"], how="inner")
     rel = _plain_path(F.col("__path"))
     return numbered.select(

@@ -40,9 +40,9 @@ def test_each_line_is_parsed_once(spark, data_root):
     assert text.count("array_join(transform(split(") == 1
 
 
-def test_prose_scan_is_spread_when_under_partitioned(spark, data_root):
+def test_word_counts_shuffle_once(spark, data_root):
     text = plan_text(words.word_counts(spark, f"{data_root}/sf0.01"))
-    assert "REPARTITION_BY_NUM" in text or "RoundRobin" in text or "hashpartitioning(line_id" in text
+    assert text.count("Exchange") == 1
 
 
 PURE = [words.word_counts, words.top_words, words.approx_word_frequencies, words.approx_heavy_words,
