@@ -135,8 +135,8 @@ def _leaning(texts: pa.ChunkedArray, labels: np.ndarray) -> np.ndarray:
     return np.log((seen[1] + 2) / (totals[1] + 4)) - np.log((seen[0] + 2) / (totals[0] + 4)) - np.log(totals[0] + 4) + np.log(totals[1] + 4)
 
 
-def train(texts: pa.ChunkedArray, labels: list[int], epochs: int = 6, batch: int = 128) -> dict:
-    """Train the network on windows of labelled texts; ``labels`` are 0 or 1."""
+def train(texts: pa.ChunkedArray, labels: list[int], steps: int = 260, batch: int = 128) -> dict:
+    """Train the network on windows of labelled texts, in about ``steps`` batches; ``labels`` are 0 or 1."""
     labels = np.array(labels, int)
     random = np.random.default_rng(4)
     vectors = random.normal(0, 0.1, (BUCKETS, VECTOR)).astype(np.float32)
@@ -156,8 +156,8 @@ def train(texts: pa.ChunkedArray, labels: list[int], epochs: int = 6, batch: int
             features = [words.features[words.offsets[w]:words.offsets[w + 1]] for w in words.word[start[k]:stop[k]]]
             examples.append((features, labels[row + text[k]]))
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.weights.items()}
-    steps = 0
-    for _ in range(epochs):
+    step = 0
+    for _ in range(-(-steps * batch // len(examples)) if examples else 0):
         order = random.permutation(len(examples))
         for a in range(0, len(order), batch):
             chosen = [examples[i] for i in order[a:a + batch]]
@@ -177,12 +177,12 @@ def train(texts: pa.ChunkedArray, labels: list[int], epochs: int = 6, batch: int
             grads, to_inputs = network.gradients(inputs, real, error)
             received = to_inputs[:, t, i]
             grads["in"] = np.einsum("wv,dwg->dvg", entered, received)
-            steps += 1
+            step += 1
             for k, g in grads.items():
                 one, two = moments[k]
                 one += 0.1 * (g - one)
                 two += 0.01 * (g * g - two)
-                network.weights[k] -= (0.01 * one / (1 - 0.9 ** steps) / (np.sqrt(two / (1 - 0.99 ** steps)) + 1e-8)).astype(np.float32)
+                network.weights[k] -= (0.01 * one / (1 - 0.9 ** step) / (np.sqrt(two / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
             to_words = np.einsum("dwg,dvg->wv", received, network.weights["in"]) / sizes[:, None]
             np.subtract.at(vectors, features, np.repeat(0.5 * to_words, sizes, axis=0).astype(np.float32))
     return {"weights": network.weights, "vectors": vectors}
