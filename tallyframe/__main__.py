@@ -10,6 +10,11 @@ Jobs and their arguments::
     players           INPUT COUNTS RANKED
     valuation         INPUT SUMS RANKED QUARANTINE
     dates-by-high     INPUT OUTPUT QUARANTINE
+    count-field       INPUT COUNTS RANKED FIELD   (comma-separated lines; FIELD counts from 0)
+    count-csv-field   INPUT COUNTS RANKED FIELD   (quoted CSV)
+
+Line 1 of each CSV file is its header; ``--no-header`` after the job's name says
+that there is none.
 
 Streams over a landing folder of line files (each run processes what has
 landed since the last run, then stops; keep CHECKPOINT between runs):
@@ -41,6 +46,8 @@ JOBS = {
     "players": (jobs.players_by_nationality, 3),
     "valuation": (jobs.valuation, 4),
     "dates-by-high": (jobs.dates_by_high, 3),
+    "count-field": (jobs.plain_field_job, 4),
+    "count-csv-field": (jobs.quoted_field_job, 4),
     "stream-words": (streams.run_word_count, 3),
     "stream-outcomes": (streams.run_outcome_counts, 3),
     "stream-weekly": (streams.run_weekly_cases, 4),
@@ -49,15 +56,21 @@ JOBS = {
     "stream-dashboard": (streams.run_dashboard, 3),
 }
 
+HEADED = {"toronto-outcome", "ontario-acquisition", "players", "valuation", "dates-by-high", "count-field", "count-csv-field"}
+
 
 def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
+    options = {}
+    if args[1:2] == ["--no-header"] and args[0] in HEADED:
+        del args[1]
+        options["header"] = False
     if not args or args[0] not in JOBS or len(args) - 1 != JOBS[args[0]][1]:
         print(__doc__, file=sys.stderr)
         return 2
     job, _ = JOBS[args[0]]
     spark = session.build_session(f"tallyframe {args[0]}")
-    result = job(spark, *args[1:])
+    result = job(spark, *args[1:], **options)
     print(f"{args[0]}: {result.count()} result rows")
     return 0
 

@@ -31,6 +31,14 @@ def symbol(file_name: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(c, r"^prices/", ""), r"\.csv$", "")
 
 
+def high_fields(line: Column | str = "line") -> dict[str, Column]:
+    """Number of ``fields``, ``trade_date`` and ``high`` of a price line; NULL where one does not parse."""
+    f = rec.split_plain(line)
+    high = F.get(f, 2)
+    return {"fields": F.size(f), "trade_date": parse_date(F.get(f, 0), US_DATE),
+            "high": F.when(high.rlike(PLAIN_DECIMAL), high.cast("double"))}
+
+
 def daily_highs(lines: DataFrame) -> DataFrame:
     """``symbol, trade_date, high`` per record; records without a valid date or plain high are dropped."""
     recs = rec.plain_records(lines, {"trade_date": 0, "high": 2}, on_error="drop")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe import tables
 from tallyframe.functions.percent import percent_text
-from tallyframe.operators import aggregate
-from tallyframe.sources.bucket_reports import parse_bucket_reports
+from tallyframe.sources.bucket_reports import parse_bucket_reports, report_entries
 
 AGE_SECTION = "Age group"
 
@@ -16,15 +15,19 @@ AGE_SECTION = "Age group"
 def report_dashboard(reports: DataFrame, no_share_section: str = AGE_SECTION) -> DataFrame:
     """One row per (report, category) with its count and share of the report's total.
 
-    Each category is counted once, so tied categories are not undercounted.
+    Each category is counted once, so tied categories are not undercounted.  A report is
+    one input row, so its total needs no shuffle.
     Reports of the ``no_share_section`` keep no blank category and carry NULL
     shares, as the dashboard's age panel does.
     """
-    rows = parse_bucket_reports(reports).withColumnRenamed("member", "category")
-    rows = rows.where(~((F.col("section") == no_share_section) & (F.col("category") == "")))
-    shared = aggregate.share_of_total(rows, "n", within="report_id")
-    pct = F.when(F.col("section") == no_share_section, F.lit(None).cast("double")).otherwise(F.col("pct"))
-    return shared.select("report_id", "section", "category", "n", pct.alias("pct"), percent_text(pct).alias("pct_text"))
+    entries = reports.select("report_id", "section", report_entries(F.col("body")).alias("entries"))
+    total = F.aggregate("entries", F.lit(0).cast("bigint"), lambda so_far, entry: so_far + entry["n"])
+    rows = (entries.select("report_id", "section", total.alias("total"), F.inline("entries"))
+            .withColumnRenamed("member", "category")
+            .where(~((F.col("section") == no_share_section) & (F.col("category") == ""))))
+    share = F.try_divide(F.col("n") * 100, "total").cast("double")
+    pct = F.when(F.col("section") == no_share_section, F.lit(None).cast("double")).otherwise(share)
+    return rows.select("report_id", "section", "category", "n", pct.alias("pct"), percent_text(pct).alias("pct_text"))
 
 
 def bucket_report_members(spark: SparkSession, tables_dir: str) -> DataFrame:

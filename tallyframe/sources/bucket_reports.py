@@ -7,24 +7,27 @@ newline.  Members follow the tab, each preceded by ``, `` (sometimes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RECORD = r"(?s)^([^\t]*)\t(.*)$"
 
 
-def parse_bucket_reports(reports: DataFrame, body: str = "body", keep: tuple[str, ...] = ("report_id", "section")) -> DataFrame:
-    """One row per report member: the ``keep`` columns, ``n`` and ``member``.
+def report_entries(body: Column) -> Column:
+    """All members of one report as an array of ``(n, member)``.
 
     Empty records are ignored; records whose total is not an integer are left out.
     """
-    recs = reports.select(*keep, F.explode(F.split(F.col(body), "<>|\n", -1)).alias("__r")) \
-        .where(F.col("__r") != "")
-    parts = recs.select(
-        *keep,
-        F.regexp_extract("__r", _RECORD, 1).try_cast("bigint").alias("n"),
-        F.array_remove(F.split(F.regexp_extract("__r", _RECORD, 2), ", ", -1), "").alias("__m"),
-        F.col("__r").rlike(_RECORD).alias("__ok"))
-    members = F.when(F.size("__m") == 0, F.array(F.lit(""))).otherwise(F.col("__m"))
-    return parts.where(F.col("__ok") & F.col("n").isNotNull()) \
-        .select(*keep, "n", F.explode(members).alias("member"))
+    def members(record: Column) -> Column:
+        n = F.regexp_extract(record, _RECORD, 1).try_cast("bigint")
+        found = F.array_remove(F.split(F.regexp_extract(record, _RECORD, 2), ", ", -1), "")
+        named = F.when(F.size(found) == 0, F.array(F.lit(""))).otherwise(found)
+        return F.transform(named, lambda member: F.struct(n.alias("n"), member.alias("member")))
+
+    records = F.filter(F.split(body, "<>|\n", -1), lambda record: record.rlike(_RECORD))
+    return F.filter(F.flatten(F.transform(records, members)), lambda entry: entry["n"].isNotNull())
+
+
+def parse_bucket_reports(reports: DataFrame, body: str = "body", keep: tuple[str, ...] = ("report_id", "section")) -> DataFrame:
+    """One row per report member: the ``keep`` columns, ``n`` and ``member`` (see ``report_entries``)."""
+    return reports.select(*keep, F.inline(report_entries(F.col(body))))

@@ -12,10 +12,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe import session
+from tallyframe.sources.tables_out import write_table
+
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
@@ -39,13 +43,20 @@ def _folder_prefix(path: str) -> str:
     return bare.rstrip("/") + "/"
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file, line_no, line`` for every line under ``path``; ``file`` is relative to it."""
+def read_numbered_lines(spark: SparkSession, path: str, columns: Mapping[str, Column] | None = None) -> DataFrame:
+    """``file, line_no, line`` for every line under ``path``; ``file`` is relative to it.
+
+    With ``columns`` (expressions over ``line``), these take the place of ``line``.  They are
+    stored before the lines are numbered, so the text is read and parsed a single time.
+    """
     raw = (spark.read.option("recursiveFileLookup", "true").text(path)
            .select(F.col("_metadata.file_path").alias("__path"),
                    F.col("_metadata.file_block_start").alias("__block"),
                    F.monotonically_increasing_id().alias("__id"),
                    F.col("value").alias("line")))
+    if columns is not None:
+        parsed = raw.select("__path", "__block", "__id", *[c.alias(name) for name, c in columns.items()])
+        raw = write_table(parsed, session.fresh_folder(spark, "parsed-lines"))
     blocks = raw.groupBy("__path", "__block").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__rows"))
     earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("__path", "__block", "__first",
@@ -58,4 +69,4 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.when(rel.startswith(prefix), F.substr(rel, F.lit(len(prefix) + 1), F.length(rel))).otherwise(rel)
         .alias("file"),
         (F.col("__before") + F.col("__id") - F.col("__first") + 1).alias("line_no"),
-        "line")
+        *(columns or ["line"]))

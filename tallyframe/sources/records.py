@@ -35,7 +35,6 @@ ONTARIO_FIELDS = (
 PLAYER_FIELDS = {  # the player layout has 89 fields; these are the ones the jobs read
     "row_index": 0, "player_id": 1, "name": 2, "age": 3, "nationality": 5, "club": 9, "value": 11,
 }
-PLAYER_WIDTH = 89
 PRICE_FIELDS = ("trade_date", "open", "high", "low", "last", "change", "volume")
 
 META = ("line_id", "file_name", "line_no", "received_at")
@@ -71,29 +70,29 @@ def emit_where(df: DataFrame, ok: Column, columns: Mapping[str, Column], keep: t
     return df.select(*keep, F.inline(out))
 
 
-def body_lines(lines: DataFrame) -> DataFrame:
-    """Drop header lines (``line_no = 1``)."""
-    return lines.where(F.col("line_no") > 1)
+def body_lines(lines: DataFrame, header: bool = True) -> DataFrame:
+    """Drop header lines (``line_no = 1``); with ``header=False`` the files have none."""
+    return lines.where(F.col("line_no") > 1) if header else lines
 
 
 def plain_records(lines: DataFrame, fields: Mapping[str, int], on_error: str = "fail",
-                  min_fields: int | None = None, keep: tuple[str, ...] = META) -> DataFrame:
+                  min_fields: int | None = None, keep: tuple[str, ...] = META, header: bool = True) -> DataFrame:
     """Records split on every comma, with the named fields; short records follow ``on_error``."""
     need = min_fields if min_fields is not None else max(fields.values()) + 1
-    split = body_lines(lines).select(*keep, split_plain("line").alias("__f"))
+    split = body_lines(lines, header).select(*keep, split_plain("line").alias("__f"))
     return emit_where(split, F.size("__f") >= need, {name: F.get(F.col("__f"), i) for name, i in fields.items()},
                       keep, on_error, f"record with fewer than {need} fields")
 
 
 def quoted_records(lines: DataFrame, fields: Mapping[str, int], on_error: str = "fail",
-                   min_fields: int | None = None, keep: tuple[str, ...] = META) -> DataFrame:
+                   min_fields: int | None = None, keep: tuple[str, ...] = META, header: bool = True) -> DataFrame:
     """Records parsed as quoted CSV, with the named fields.
 
     A record with an unterminated quote, or too short for the fields,
     follows ``on_error``.
     """
     need = min_fields if min_fields is not None else max(fields.values()) + 1
-    parsed = body_lines(lines).select(*keep, "line", raw_csv_fields("line").alias("__f"))
+    parsed = body_lines(lines, header).select(*keep, "line", raw_csv_fields("line").alias("__f"))
     ok = fields_well_formed(F.col("__f"), "line") & (F.size("__f") >= need)
     # only the fields a job reads are unquoted, as plain column expressions
     named = {name: unquote(F.get(F.col("__f"), i)) for name, i in fields.items()}
@@ -120,7 +119,7 @@ def plain_field_count(line: Column | str) -> Column:
 
 
 __all__ = [
-    "TORONTO_FIELDS", "ONTARIO_FIELDS", "PLAYER_FIELDS", "PLAYER_WIDTH", "PRICE_FIELDS", "META",
+    "TORONTO_FIELDS", "ONTARIO_FIELDS", "PLAYER_FIELDS", "PRICE_FIELDS", "META",
     "positions", "emit_where", "typed_fields", "body_lines", "plain_records", "quoted_records",
     "plain_field_count",
 ]
