@@ -173,9 +173,9 @@ def test_repeated_lines(spark):
 
 def test_edit_distance_leaves_out_common_words(spark):
     pairs = [("a b c", "a x c"), ("p s", "p x s"), ("s", "x s"), ("a a", "a a a"), ("one two", "two one"), ("abc", "xbc")]
-    df = spark.createDataFrame(pairs, "line_a string, line_b string").withColumn("most", F.lit(9))
-    for r in df.select(line_dedup._edit_distance("most").alias("got"), F.levenshtein("line_a", "line_b").alias("want")).collect():
-        assert r.got == r.want
+    df = spark.createDataFrame([(n, n, 9, *p) for n, p in enumerate(pairs)], "a bigint, b bigint, most int, line_a string, line_b string")
+    want = {r.a: r.want for r in df.select("a", F.levenshtein("line_a", "line_b").alias("want")).collect()}
+    assert {r.a: r.distance for r in line_dedup._edit_distances(df).collect()} == want
 
 
 def test_classifiers_learn_and_take_any_text(spark):
