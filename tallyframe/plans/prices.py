@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe import session, tables
 from tallyframe.functions.dates import US_DATE, parse_date, us_date_text
+from tallyframe.functions.fields import split_plain
 from tallyframe.operators import aggregate, sketches
 from tallyframe.sources import records as rec
 from tallyframe.sources.tables_out import write_table
@@ -33,7 +34,7 @@ def symbol(file_name: Column | str) -> Column:
 
 def high_fields(line: Column | str = "line") -> dict[str, Column]:
     """Number of ``fields``, ``trade_date`` and ``high`` of a price line; NULL where one does not parse."""
-    f = rec.split_plain(line)
+    f = split_plain(line)
     high = F.get(f, 2)
     return {"fields": F.size(f), "trade_date": parse_date(F.get(f, 0), US_DATE),
             "high": F.when(high.rlike(PLAIN_DECIMAL), high.cast("double"))}
