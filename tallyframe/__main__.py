@@ -12,6 +12,8 @@ Jobs and their arguments::
     dates-by-high     INPUT OUTPUT QUARANTINE
     count-field       INPUT COUNTS RANKED FIELD   (comma-separated lines; FIELD counts from 0)
     count-csv-field   INPUT COUNTS RANKED FIELD   (quoted CSV)
+    count-fields      INPUT OUTPUT FIELD...       (comma-separated lines; one row per combination)
+    case-history      INPUT SIGHTINGS HISTORY     (adds the extracts in INPUT to the table SIGHTINGS)
 
 Line 1 of each CSV file is its header; ``--no-header`` after the job's name says
 that there is none.
@@ -26,7 +28,7 @@ landed since the last run, then stops; keep CHECKPOINT between runs):
     stream-highs      SOURCE OUTPUT CHECKPOINT
     stream-dashboard  SOURCE OUTPUT CHECKPOINT
 
-Every batch output folder must not exist yet.
+Every batch output folder must not exist yet, except for SIGHTINGS.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from __future__ import annotations
 import sys
 
 from tallyframe import session
-from tallyframe.plans import jobs, ontario
+from tallyframe.plans import case_trends, jobs, ontario
 from tallyframe.streaming import streams
 
 JOBS = {
@@ -48,6 +50,8 @@ JOBS = {
     "dates-by-high": (jobs.dates_by_high, 3),
     "count-field": (jobs.plain_field_job, 4),
     "count-csv-field": (jobs.quoted_field_job, 4),
+    "count-fields": (jobs.count_fields, 3),
+    "case-history": (lambda spark, src, seen, out: case_trends.load_history(spark, jobs.line_table(spark, src), seen, out), 3),
     "stream-words": (streams.run_word_count, 3),
     "stream-outcomes": (streams.run_outcome_counts, 3),
     "stream-weekly": (streams.run_weekly_cases, 4),
@@ -56,7 +60,9 @@ JOBS = {
     "stream-dashboard": (streams.run_dashboard, 3),
 }
 
-HEADED = {"toronto-outcome", "ontario-acquisition", "players", "valuation", "dates-by-high", "count-field", "count-csv-field"}
+HEADED = {"toronto-outcome", "ontario-acquisition", "players", "valuation", "dates-by-high", "count-field", "count-csv-field", "count-fields"}
+# jobs that take further arguments of the last kind
+OPEN_ENDED = {"count-fields"}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -65,7 +71,8 @@ def main(argv: list[str] | None = None) -> int:
     if args[1:2] == ["--no-header"] and args[0] in HEADED:
         del args[1]
         options["header"] = False
-    if not args or args[0] not in JOBS or len(args) - 1 != JOBS[args[0]][1]:
+    given = len(args) - 1
+    if not args or args[0] not in JOBS or given < JOBS[args[0]][1] or (given > JOBS[args[0]][1] and args[0] not in OPEN_ENDED):
         print(__doc__, file=sys.stderr)
         return 2
     job, _ = JOBS[args[0]]

@@ -96,6 +96,25 @@ def quoted_field_job(spark: SparkSession, input_path: str, counts_path: str, ran
     return field_counts(spark, input_path, counts_path, ranked_path, csv_field("line", int(index)), header)
 
 
+def count_fields(spark: SparkSession, input_path: str, output_path: str, *indexes: int | str, header: bool = True) -> DataFrame:
+    """Records per combination of the fields ``indexes`` (from 0) of comma-split lines (no quoting).
+
+    Writes and returns a table ``field_<index>..., n``.  Records that lack one of the fields are
+    dropped, and their number is reported.
+    """
+    f = split_plain("line")
+    fields = {f"field_{i}": F.get(f, int(i)) for i in indexes}
+    if header:
+        records = read_numbered_lines(spark, input_path, fields).where("line_no > 1")
+    else:
+        records = read_text(spark, input_path).select(*[c.alias(name) for name, c in fields.items()])
+    stored = write_table(aggregate.count_by(records, list(fields)), session.fresh_folder(spark, "job-counts"))
+    lacking = " or ".join(f"{name} is null" for name in fields)
+    dropped = stored.where(lacking).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    log.warning("records dropped as too short: %d", dropped)
+    return write_table(stored.where(f"not ({lacking})"), output_path)
+
+
 def toronto_outcome(spark: SparkSession, input_path: str, counts_path: str, ranked_path: str,
                     header: bool = True) -> DataFrame:
     """Toronto cases per outcome (field 10)."""
@@ -162,6 +181,6 @@ def dates_by_high(spark: SparkSession, input_path: str, output_path: str, quaran
 
 
 __all__ = [
-    "line_table", "field_counts", "plain_field_job", "quoted_field_job", "word_count", "word_length_by_initial", "toronto_outcome", "ontario_acquisition",
+    "line_table", "field_counts", "plain_field_job", "quoted_field_job", "count_fields", "word_count", "word_length_by_initial", "toronto_outcome", "ontario_acquisition",
     "players_by_nationality", "valuation", "dates_by_high",
 ]

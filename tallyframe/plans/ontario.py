@@ -262,7 +262,7 @@ def ontario_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # the rest splits on commas.  An odd number of quotes marks an unterminated
 # quote.  Field i of the layout is f[i + 1].
 
-_RECORDS_CTE = """
+RECORDS_CTE = """
 WITH q AS (SELECT line_id, file_name, line_no, received_at, line, string_split(line, '"') AS parts
            FROM ontario_case_lines WHERE line_no > 1),
 p AS (SELECT *, len(parts) % 2 = 1 AS quotes_ok,
@@ -275,7 +275,7 @@ r AS (SELECT * FROM p WHERE quotes_ok)
 
 
 def _ranked_sql(key: str, need: int) -> str:
-    return _RECORDS_CTE + f"""
+    return RECORDS_CTE + f"""
 , c AS (SELECT {key} AS k, count(*)::BIGINT AS n FROM r WHERE len(f) >= {need} GROUP BY 1)
 SELECT n, list_sort(list(k)) AS members FROM c GROUP BY n ORDER BY n"""
 
@@ -287,7 +287,7 @@ ONTARIO_CASES_BY_CITY_SQL = _ranked_sql("f[14]", 14)
 ONTARIO_CASES_BY_AGE_GROUP_SQL = _ranked_sql("f[6]", 6)
 ONTARIO_ACQUISITION_JOB_SQL = ONTARIO_CASES_BY_ACQUISITION_SQL
 
-_PROFILE_CTE = _RECORDS_CTE + """
+_PROFILE_CTE = RECORDS_CTE + """
 , k AS (SELECT f FROM r WHERE len(f) >= 14),
 prof AS (SELECT dimension, category, count(*)::BIGINT AS n FROM (
   SELECT 'gender' AS dimension, f[7] AS category FROM k UNION ALL SELECT 'outcome', f[9] FROM k UNION ALL
@@ -311,10 +311,10 @@ s AS (SELECT dimension, category, n,
                   ELSE (n * 100 / sum(n) OVER (PARTITION BY dimension))::DOUBLE END AS pct FROM d)
 SELECT dimension, category, n, pct, """ + _PCT_TEXT.format(p="pct") + " AS pct_text FROM s"
 
-ONTARIO_GENDER_OUTCOME_COUNTS_SQL = _RECORDS_CTE + """
+ONTARIO_GENDER_OUTCOME_COUNTS_SQL = RECORDS_CTE + """
 SELECT f[7] AS gender, f[9] AS outcome, count(*)::BIGINT AS n FROM r WHERE len(f) >= 9 GROUP BY 1, 2"""
 
-_CITY_CTE = _RECORDS_CTE + """
+_CITY_CTE = RECORDS_CTE + """
 , c AS (SELECT f[14] AS city, count(*)::BIGINT AS n FROM r WHERE len(f) >= 14 GROUP BY 1),
 s AS (SELECT city, n, (n * 100 / sum(n) OVER ())::DOUBLE AS pct FROM c)
 """
@@ -323,28 +323,28 @@ CITY_SHARE_OF_TOTAL_SQL = _CITY_CTE + "SELECT city, n, pct FROM s"
 
 PERCENT_TEXT_SQL = _CITY_CTE + "SELECT city, pct, " + _PCT_TEXT.format(p="pct") + " AS pct_text FROM s"
 
-NONBLANK_AGE_GROUPS_SQL = _RECORDS_CTE + """
+NONBLANK_AGE_GROUPS_SQL = RECORDS_CTE + """
 SELECT f[6] AS age_group, count(*)::BIGINT AS n FROM r WHERE len(f) >= 6 AND f[6] <> '' GROUP BY 1"""
 
-ONTARIO_OUTCOME_SHARE_BY_AGE_GROUP_SQL = _RECORDS_CTE + """
+ONTARIO_OUTCOME_SHARE_BY_AGE_GROUP_SQL = RECORDS_CTE + """
 , c AS (SELECT f[6] AS age_group, f[9] AS outcome, count(*)::BIGINT AS n FROM r WHERE len(f) >= 9 GROUP BY 1, 2)
 SELECT age_group, outcome, n, (n * 100 / sum(n) OVER (PARTITION BY age_group))::DOUBLE AS pct FROM c"""
 
-ONTARIO_WEEKLY_CASES_BY_CITY_SQL = _RECORDS_CTE + """
+ONTARIO_WEEKLY_CASES_BY_CITY_SQL = RECORDS_CTE + """
 , d AS (SELECT try_strptime(f[3], '%Y-%m-%d')::DATE AS reported, f[14] AS city FROM r WHERE len(f) >= 14)
 SELECT (reported - (isodow(reported) - 1)::INTEGER) AS week_start, city, count(*)::BIGINT AS n
 FROM d WHERE reported IS NOT NULL GROUP BY 1, 2"""
 
-READ_ONTARIO_CASES_SQL = _RECORDS_CTE + """
+READ_ONTARIO_CASES_SQL = RECORDS_CTE + """
 SELECT line_id, f[1] AS row_id, f[6] AS age_group, f[7] AS gender, f[8] AS acquisition, f[9] AS outcome,
        f[12] AS unit_name, f[14] AS city FROM r WHERE len(f) >= 14"""
 
-ONTARIO_LINE_QUARANTINE_SQL = _RECORDS_CTE + """
+ONTARIO_LINE_QUARANTINE_SQL = RECORDS_CTE + """
 SELECT line_id, file_name, line_no, len(f)::INTEGER AS n_fields,
        CASE WHEN NOT quotes_ok THEN 'bad_quote' WHEN len(f) < 18 THEN 'short' ELSE 'long' END AS reason
 FROM p WHERE NOT quotes_ok OR len(f) <> 18"""
 
-ONTARIO_LATEST_CASE_LINES_SQL = _RECORDS_CTE + """
+ONTARIO_LATEST_CASE_LINES_SQL = RECORDS_CTE + """
 , k AS (SELECT TRY_CAST(f[1] AS BIGINT) AS row_id, line_id, received_at, f[9] AS outcome, f[14] AS city
         FROM r WHERE len(f) >= 14 AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL)
 SELECT row_id, arg_max(line_id, (received_at, line_id)) AS line_id,
@@ -353,10 +353,10 @@ SELECT row_id, arg_max(line_id, (received_at, line_id)) AS line_id,
        count(*)::BIGINT AS copies
 FROM k GROUP BY row_id"""
 
-OUTCOME_COUNTS_SQL = _RECORDS_CTE + """
+OUTCOME_COUNTS_SQL = RECORDS_CTE + """
 SELECT f[9] AS outcome, count(*)::BIGINT AS n FROM r WHERE len(f) >= 9 GROUP BY 1"""
 
-ON_TIME_WEEKLY_CASES_SQL = _RECORDS_CTE + """
+ON_TIME_WEEKLY_CASES_SQL = RECORDS_CTE + """
 , d AS (SELECT try_strptime(f[3], '%Y-%m-%d')::DATE AS reported, f[14] AS city, received_at
         FROM r WHERE len(f) >= 14),
 w AS (SELECT (reported - (isodow(reported) - 1)::INTEGER) AS week_start, city, received_at FROM d
@@ -385,7 +385,7 @@ lg AS (SELECT line_id, line,
 READ_ONTARIO_CASES_LEGACY_SQL = _LEGACY_CTE + """
 SELECT line_id, l[12] AS unit_name, l[14] AS city FROM lg WHERE len(l) >= 18"""
 
-ONTARIO_PARSE_DISAGREEMENTS_SQL = _RECORDS_CTE + "," + _LEGACY_CTE.replace("WITH ", "", 1) + """
+ONTARIO_PARSE_DISAGREEMENTS_SQL = RECORDS_CTE + "," + _LEGACY_CTE.replace("WITH ", "", 1) + """
 , j AS (SELECT p.line_id, p.f, lg.l FROM p JOIN lg ON p.line_id = lg.line_id),
 d AS (SELECT line_id, len(f)::INTEGER AS proper_fields, len(l)::INTEGER AS legacy_fields,
              CASE WHEN l IS NOT NULL THEN (list_position(list_transform(range(1, greatest(len(f), len(l)) + 1),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe import tables
@@ -30,6 +30,43 @@ def report_dashboard(reports: DataFrame, no_share_section: str = AGE_SECTION) ->
     return rows.select("report_id", "section", "category", "n", pct.alias("pct"), percent_text(pct).alias("pct_text"))
 
 
+def previous_reports(reports: DataFrame) -> DataFrame:
+    """``report_id`` and ``previous_id``, the report before it in its section; a section's first report is left out.
+
+    A section may hold most of the reports, so they are put in order day by day.  The first report
+    of a day follows the last one of the nearest day before it.
+    """
+    order = F.struct("created_at", "report_id")
+    # reports without a date come first
+    dated = reports.select("report_id", "section", order.alias("at"), F.coalesce(
+        F.to_date("created_at"), F.date_from_unix_date(F.lit(-1_000_000))).alias("day"))
+    within = dated.withColumn("previous", F.lag("at").over(Window.partitionBy("section", "day").orderBy("at")))
+    days = dated.groupBy("section", "day").agg(F.max("at").alias("last"))
+    before = days.select("section", "day", F.lag("last").over(Window.partitionBy("section").orderBy("day")).alias("day_before"))
+    return (within.join(before, within["section"].eqNullSafe(before["section"]) & (within["day"] == before["day"]))
+            .select("report_id", F.coalesce("previous", "day_before")["report_id"].alias("previous_id")).where("previous_id is not null"))
+
+
+def category_changes(reports: DataFrame) -> DataFrame:
+    """Each category's count in a report and in the one before it in its section.
+
+    Returns ``report_id, section, category, n_before, n_now, change``; a category that one of the two lacks
+    counts 0 there.
+    """
+    entries = parse_bucket_reports(reports).withColumnRenamed("member", "category")
+    pairs = previous_reports(reports)
+    now = entries.join(pairs, "report_id").select("report_id", "section", "category", F.lit(0).alias("n_before"), F.col("n").alias("n_now"))
+    before = (entries.withColumnRenamed("report_id", "previous_id").join(pairs, "previous_id")
+              .select("report_id", "section", "category", F.col("n").alias("n_before"), F.lit(0).alias("n_now")))
+    return (now.union(before).groupBy("report_id", "section", "category").agg(F.sum("n_before").alias("n_before"), F.sum("n_now").alias("n_now"))
+            .withColumn("change", F.col("n_now") - F.col("n_before")))
+
+
+def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed in every pasted report since the previous one of its section."""
+    return category_changes(tables.report_texts(spark, tables_dir))
+
+
 def bucket_report_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rendered bucket reports turned back into one row per member."""
     return parse_bucket_reports(tables.report_texts(spark, tables_dir))
@@ -61,3 +98,13 @@ s AS (SELECT report_id, section, member AS category, n,
 SELECT report_id, section, category, n, pct,
        CASE WHEN pct IS NULL THEN NULL ELSE substr(regexp_replace(regexp_replace(pct::DECIMAL(38,12)::VARCHAR,
        '0+$', ''), '\.$', ''), 1, 6) || ' %' END AS pct_text FROM s"""
+
+
+REPORT_CHANGES_SQL = _MEMBERS_CTE + """
+, c AS (SELECT report_id, member AS category, sum(n)::BIGINT AS n FROM mem GROUP BY 1, 2),
+o AS (SELECT report_id, section, lag(report_id) OVER (PARTITION BY section ORDER BY created_at NULLS FIRST, report_id) AS previous
+      FROM report_texts),
+k AS (SELECT o.*, category FROM o JOIN c ON c.report_id IN (o.report_id, o.previous) WHERE previous IS NOT NULL GROUP BY ALL)
+SELECT k.report_id, section, k.category, coalesce(b.n, 0) AS n_before, coalesce(a.n, 0) AS n_now, n_now - n_before AS change
+FROM k LEFT JOIN c a ON a.report_id = k.report_id AND a.category = k.category
+       LEFT JOIN c b ON b.report_id = k.previous AND b.category = k.category"""

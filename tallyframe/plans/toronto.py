@@ -172,3 +172,7 @@ TORONTO_WEEKLY_OUTCOMES_SQL = _RECORDS_CTE + """
 , d AS (SELECT try_strptime(f[9], '%Y-%m-%d')::DATE AS reported, f[11] AS outcome FROM r WHERE len(f) >= 11)
 SELECT (reported - (isodow(reported) - 1)::INTEGER) AS week_start, outcome, count(*)::BIGINT AS n
 FROM d WHERE reported IS NOT NULL GROUP BY 1, 2"""
+
+INFECTION_SOURCE_OUTCOME_COUNTS_SQL = """
+WITH r AS (SELECT string_split(line, ',') AS f FROM toronto_case_lines WHERE line_no > 1)
+SELECT f[6] AS field_5, f[11] AS field_10, count(*)::BIGINT AS n FROM r WHERE len(f) >= 11 GROUP BY 1, 2"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from tallyframe.plans import ontario, players, prices, reports, toronto, words
+from tallyframe.plans import case_trends, keywords, ontario, players, prices, reports, risk, toronto, words
 
 TABLES = ["text_lines", "toronto_case_lines", "ontario_case_lines", "player_lines", "price_lines", "report_texts"]
 
@@ -53,6 +53,11 @@ CASES = [
     (ontario.read_ontario_cases_legacy, ontario.READ_ONTARIO_CASES_LEGACY_SQL),
     (ontario.ontario_parse_disagreements, ontario.ONTARIO_PARSE_DISAGREEMENTS_SQL),
     (ontario.ontario_report_job, ontario.ONTARIO_REPORT_JOB_SQL),
+    (keywords.document_keywords, keywords.DOCUMENT_KEYWORDS_SQL),
+    (reports.report_changes, reports.REPORT_CHANGES_SQL),
+    (risk.ticker_risk_report, risk.TICKER_RISK_REPORT_SQL),
+    (case_trends.ontario_daily_trend, case_trends.ONTARIO_DAILY_TREND_SQL),
+    (case_trends.ontario_case_history, case_trends.ONTARIO_CASE_HISTORY_SQL),
 ]
 
 
