@@ -1,6 +1,6 @@
 """Near-duplicate documents: MinHash bands, odd sketches, exact confirmation.
 
-A document is its set of distinct two-word shingles (lower-cased A-Z).  Two
+A document is its set of distinct shingles of some words each (lower-cased A-Z).  Two
 documents are linked when 100 * |intersection| >= 80 * |union|, and linked
 documents form groups.
 
@@ -31,6 +31,8 @@ from tallyframe.llm import wordhash
 from tallyframe.llm.components import connected_components, stored
 from tallyframe.tables import read_table
 
+#: Words per shingle.
+SHINGLE = 5
 ROWS, BANDS = 5, 32
 SKETCH_BITS = 512
 #: Sketches that differ in more bits than this are of sets with a similarity below 0.8.  At 0.8,
@@ -48,17 +50,20 @@ SIGNATURE = ("doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, "
              "sketch array<bigint>, bands array<bigint>, narrow array<bigint>")
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; the only word of a text is its own shingle."""
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int = SHINGLE) -> list[np.ndarray]:
+    """The sorted distinct shingle hashes of each text; a text of fewer words than a shingle is one itself."""
     words, texts = wordhash.hash_words(data, offsets, lower=True)
-    pairs = wordhash.join_hashes(words[:-1], words[1:]) if len(words) else words
-    return [np.unique(pairs[a:b - 1] if b - a > 1 else words[a:b]) for a, b in zip(texts[:-1], texts[1:])]
+    runs = [words]  # the runs of 1, 2, ... words, by first word
+    for n in range(1, shingle):
+        runs.append(wordhash.join_hashes(runs[-1][:-1], words[n:]) if len(words) > n else words[:0])
+    return [np.unique(runs[min(b - a, shingle) - 1][a:max(b - shingle, a) + 1]) if b > a else words[:0]
+            for a, b in zip(texts[:-1], texts[1:])]
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], shingle: int = SHINGLE) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, offsets in wordhash.blocks(batch["text"]):
-            sets = shingle_sets(data, offsets)
+            sets = shingle_sets(data, offsets, shingle)
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
             samples = np.zeros((_SAMPLES, len(sets)), np.uint32)
@@ -103,12 +108,12 @@ def similar(one: np.ndarray, other: np.ndarray) -> bool:
     return 100 * common >= 80 * (small + large - common)
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(batches: Iterator[pa.RecordBatch], shingle: int = SHINGLE) -> Iterator[pa.RecordBatch]:
     """The pairs of texts whose full sets are similar."""
     for batch in batches:
         keep = []
         for (row, end, *one), other in _paired(batch):
-            ones, others = shingle_sets(*one), shingle_sets(*other)
+            ones, others = shingle_sets(*one, shingle), shingle_sets(*other, shingle)
             keep += [row + i for i in range(end - row) if similar(ones[i], others[i])]
         yield pa.RecordBatch.from_arrays([batch["a"].take(pa.array(keep, pa.int64())), batch["b"].take(pa.array(keep, pa.int64()))], ["a", "b"])
 
@@ -118,7 +123,7 @@ def _paired(batch: pa.RecordBatch):
         yield block, wordhash.utf8(batch["text_b"].slice(block[0], block[1] - block[0]))
 
 
-def _links_of_band(table: pa.Table) -> pa.Table:
+def _links_of_band(table: pa.Table, shingle: int = SHINGLE) -> pa.Table:
     """Confirmed links between the groups that meet under one band key (or in two of its blocks).
 
     A pair is tested under its first common band only, and not at all once links
@@ -136,7 +141,7 @@ def _links_of_band(table: pa.Table) -> pa.Table:
 
     def members(i: int) -> np.ndarray:
         if i not in sets:
-            sets[i] = shingle_sets(*wordhash.utf8(table["text"].slice(i, 1)))[0]
+            sets[i] = shingle_sets(*wordhash.utf8(table["text"].slice(i, 1)), shingle)[0]
         return sets[i]
 
     found = []
@@ -157,9 +162,11 @@ def _links_of_band(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """Group the documents that are linked, directly or through others, by near-equal texts.
 
+    Texts are compared as sets of runs of ``shingle`` words; shorter runs forgive more changed words.
+
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` of the group) and ``kept`` (whether it
     is this document).
@@ -170,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     * Columns other than ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    signatures = stored(texts.mapInArrow(_signatures, SIGNATURE), "signatures")
+    signatures = stored(texts.mapInArrow(lambda batches: _signatures(batches, shingle), SIGNATURE), "signatures")
     some = signatures.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"))
     first = some.join(classes.select("id").distinct(), some.doc_id == classes.id, "left_semi")
@@ -186,8 +193,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     pairs = (near.join(near_texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
              .join(near_texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    links = stored(pairs.mapInArrow(_confirmed, "a bigint, b bigint"), "near")
-    links = links.union(_links_between_groups(crowded, connected_components(links), first, near_texts))
+    links = stored(pairs.mapInArrow(lambda batches: _confirmed(batches, shingle), "a bigint, b bigint"), "near")
+    links = links.union(_links_between_groups(crowded, connected_components(links), first, near_texts, shingle))
 
     same = some.join(classes, ["set_a", "set_b"]).select("doc_id", "id").where("doc_id > id")
     groups = connected_components(links)
@@ -199,7 +206,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def _links_between_groups(crowded: DataFrame, groups: DataFrame, first: DataFrame, texts: DataFrame) -> DataFrame:
+def _links_between_groups(crowded: DataFrame, groups: DataFrame, first: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
     """Links under bands whose documents are not in one group yet."""
     labelled = crowded.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("top"), F.count("*").alias("n"))
@@ -211,15 +218,19 @@ def _links_between_groups(crowded: DataFrame, groups: DataFrame, first: DataFram
             .drop("blocks", "other"))
     rows = (rows.join(first.select(F.col("doc_id").alias("id"), "n_shingles", "sketch", "bands"), "id")
             .join(texts.select(F.col("doc_id").alias("id"), "text"), "id"))
-    return stored(rows.groupBy("key", "low", "high").applyInArrow(_links_of_band, "a bigint, b bigint"), "between")
+
+    def links(table: pa.Table) -> pa.Table:
+        return _links_of_band(table, shingle)
+
+    return stored(rows.groupBy("key", "low", "high").applyInArrow(links, "a bigint, b bigint"), "between")
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """One document of each group, with its own columns."""
-    groups = near_duplicate_groups(docs)
+    groups = near_duplicate_groups(docs, shingle)
     return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``near_duplicate_groups`` of the documents table."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    """``near_duplicate_groups`` of the documents table, by pairs of words."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle=2)

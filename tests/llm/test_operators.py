@@ -66,12 +66,14 @@ def test_exact_copies(spark, rows):
                           "text_sha256": hashlib.sha256((text or "").encode()).hexdigest()}
 
 
-def test_near_copies(spark, rows):
-    got = result(near_dedup.near_duplicate_groups(table(spark, rows)))
+@pytest.mark.parametrize("shingle", [2, 5])
+def test_near_copies(spark, rows, shingle):
+    options = {} if shingle == 5 else {"shingle": shingle}  # five words are the default
+    got = result(near_dedup.near_duplicate_groups(table(spark, rows), **options))
     sets = {}
     for i, text in rows:
         words = re.findall(WORD, lower(text))
-        sets[i] = set(zip(words, words[1:])) if len(words) > 1 else {tuple(words)} if words else set()
+        sets[i] = {tuple(words[k:k + shingle]) for k in range(max(1, len(words) - shingle + 1))} if words else set()
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
