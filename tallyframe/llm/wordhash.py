@@ -56,9 +56,12 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and byte length of every word, and the offset of each text's first word."""
-    solid = ~_BLANK[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and byte length of every word, and the offset of each text's first word.
+
+    ``blank`` tells for each of the 256 bytes whether it stands between words.
+    """
+    solid = ~blank[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     cuts = offsets[:-1][offsets[:-1] < len(data)]
@@ -71,15 +74,15 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends) + 1 - starts, np.searchsorted(starts, offsets)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the offset of each text's first word.
 
     With ``lower``, A-Z count as a-z.
     """
-    starts, lengths, texts = word_spans(data, offsets)
+    starts, lengths, texts = word_spans(data, offsets, blank)
     if not len(starts):
         return np.zeros(0, np.uint64), texts
-    letters = data[~_BLANK[data]]
+    letters = data[~blank[data]]
     if lower:
         letters = _LOWER[letters]
     heads = np.zeros(len(starts), np.int64)
