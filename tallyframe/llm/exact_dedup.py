@@ -51,9 +51,18 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with their own columns: one per distinct text."""
-    groups = duplicate_groups(docs)
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document per distinct text, that with the largest ``doc_id``, with its own columns.
+
+    * NULL and empty texts are one text.  A NULL ``doc_id`` stays only if no other row has its text.
+    * Of rows repeated under the largest ``doc_id`` one stays.
+    """
+    rest = [c for c in docs.columns if c != "text"]
+    rows = docs.select(
+        F.coalesce("text", F.lit("")).alias("body"), F.struct(F.col("doc_id"), F.col("text").isNull(), F.struct(*rest)).alias("row"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt")).withColumn("digest", F.sha2("body", 256))
+    for salt in (["salt"], []):
+        rows = rows.groupBy("digest", "body", *salt).agg(F.max_by("row", F.struct("row.doc_id")).alias("row"))
+    return rows.select(*[F.when(~F.col("row.col2"), F.col("body")).alias(c) if c == "text" else F.col(f"row.col3.`{c}`") for c in docs.columns])
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple
     known = labels.where("doc_id is not null and label is not null").withColumn(
         "draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30))
     # of a label with many rows, only those with low draws (about twice per_label) are sorted
-    low = known.join(known.groupBy("label").agg(F.count("*").alias("rows")), "label").where(F.col("draw") * F.col("rows") <= 2 * per_label)
+    counts = known.groupBy("label").agg(F.count("*").alias("rows"))  # one row per class
+    low = known.join(F.broadcast(counts), "label").where(F.col("draw") * F.col("rows") <= 2 * per_label)
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
     chosen = low.withColumn("place", place).where(F.col("place") <= per_label).select("doc_id", "label")
     # per_label bounds this side

@@ -35,9 +35,10 @@ from tallyframe.tables import read_table
 SHINGLE = 5
 ROWS, BANDS = 5, 32
 SKETCH_BITS = 512
-#: Sketches that differ in more bits than this are of sets with a similarity below 0.8.  At 0.8,
-#: 64 of the 320 samples of two sets are expected to differ, and 110 (six standard deviations) give 179 bits.
-MOST_BITS = 180
+#: Sketches that differ in more bits than this are of sets with a similarity below 0.8.  At 0.8, 32 of the
+#: 160 samples are expected to differ, which makes 57 bits; 76 of them (nearly nine standard deviations) make 115.
+#: Unrelated sets differ in about 180 bits.
+MOST_BITS = 115
 #: Classes of one band that are compared inside one task.
 BLOCK = 1000
 
@@ -91,6 +92,12 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int = SHINGLE) -> It
                 ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "bands", "narrow"])
 
 
+def differing_bits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many bits of two sketches differ, row by row."""
+    # as unsigned values: of a signed one, numpy counts the bits of its absolute value
+    return np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=-1)
+
+
 def _lists(rows: np.ndarray) -> pa.Array:
     """A two-dimensional array as an Arrow column of lists."""
     ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1])
@@ -153,7 +160,7 @@ def _links_of_band(table: pa.Table, shingle: int = SHINGLE) -> pa.Table:
         rest = rest[100 * np.minimum(sizes[rest], sizes[i]) >= 80 * np.maximum(sizes[rest], sizes[i])]
         rest = rest[~(bands[rest, :here] == bands[i, :here]).any(axis=1)]
         if len(rest):
-            bits = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1)
+            bits = differing_bits(sketches[rest], sketches[i])
             nearest = np.argsort(bits, kind="stable")
             for j in rest[nearest[bits[nearest] <= MOST_BITS]]:
                 if group[j] != group[i] and similar(members(i), members(j)):
@@ -185,6 +192,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     narrow = first.select("doc_id", F.explode("narrow").alias("key"))
     centres = narrow.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("top > b")
     near = narrow.join(centres, "key").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
+    sketches = first.select("doc_id", "sketch")
+    near = (near.join(sketches.toDF("a", "one"), "a").join(sketches.toDF("b", "other"), "b")
+            .where(f"aggregate(zip_with(one, other, (x, y) -> bit_count(x ^ y)), 0, (n, bits) -> n + bits) <= {MOST_BITS}").select("a", "b"))
 
     wide = first.select("doc_id", F.explode("bands").alias("key"))
     shared = wide.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("top")).where("top > low")

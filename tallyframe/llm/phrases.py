@@ -131,7 +131,7 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray | N
                 for i, a, n in zip(ids.tolist(), start[first].tolist(), size[first].tolist()):
                     texts[i] = texts[i] or body[a:a + n].decode().translate(_LOWER)
             text = np.repeat(np.arange(end - row), np.diff(heads))
-            breaks = np.concatenate(([0], np.cumsum(_BREAK[data])))[start]
+            breaks = np.searchsorted(np.flatnonzero(_BREAK[data]), start)
             # the phrases by their first word; all words must be of one piece
             count = max(0, len(words) - length + 1)
             good = (text[:count] == text[length - 1:]) & (breaks[:count] == breaks[length - 1:])

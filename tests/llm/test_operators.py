@@ -84,8 +84,7 @@ def test_near_copies(spark, rows, shingle):
         {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
-def test_large_loose_group_is_compared_in_blocks(monkeypatch):
-    monkeypatch.setattr(near_dedup, "MOST_BITS", near_dedup.SKETCH_BITS)
+def test_large_loose_group_is_compared_in_blocks():
     base = [f"w{k}" for k in range(200)]
     texts = [" ".join(base[:k] + ["x"] + base[k + 1:]) for k in range(0, 40, 4)]
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(10)), "text": texts})
@@ -101,6 +100,27 @@ def test_large_loose_group_is_compared_in_blocks(monkeypatch):
     assert len(found) == n - 1  # no more links than it takes to join them
 
 
+def test_sketches_of_pairs_near_the_bound():
+    pick = np.random.default_rng(6)
+    texts = []
+    for _ in range(3000):  # pairs that share between 0.8 and 0.85 of their words
+        words = [f"w{k}" for k in pick.choice(1_000_000, 200, replace=False)]
+        swapped = int(pick.integers(17, 23))
+        texts += [" ".join(words), " ".join(words[:-swapped] + [f"v{k}" for k in range(swapped)])]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    sketches = np.concatenate([np.stack(b["sketch"].to_numpy(zero_copy_only=False)) for b in near_dedup._signatures(iter([batch]), 1)])
+    assert near_dedup.differing_bits(sketches[::2], sketches[1::2]).max() <= near_dedup.MOST_BITS
+    assert (near_dedup.differing_bits(sketches[:-2:2], sketches[2::2]) > near_dedup.MOST_BITS).mean() > 0.99
+
+
+def test_one_document_per_text(spark):
+    docs = [(None, "only here"), (1, "a"), (2, "a"), (2, "a"), (None, "a"), (3, None), (4, ""), (5, "b"), (5, "c"), (5, "c" * 3_000_000)]
+    got = exact_dedup.drop_duplicates(table(spark, docs))
+    assert got.columns == table(spark, []).columns
+    assert sorted(((r.doc_id, r.text, r.words) for r in got.collect()), key=str) == sorted(
+        [(None, "only here", "w"), (2, "a", "w"), (4, "", "w"), (5, "b", "w"), (5, "c", "w"), (5, "c" * 3_000_000, "w")], key=str)
+
+
 def test_repeated_passages(spark, rows):
     got = result(passages.remove_repeated_passages(table(spark, rows)))
     first = {}
