@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +15,8 @@ from tallyframe.llm import wordhash
 _START, _END = ord("<"), ord(">")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[pa.ChunkedArray, list]:
-    """Texts and labels of up to ``per_label`` documents of each label, chosen by a hash of their id.
+def sampled_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of up to ``per_label`` documents of each label, chosen by a hash of their id.
 
     ``labels`` has the columns ``doc_id`` and ``label``; rows with a NULL are ignored.
     """
@@ -25,11 +28,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
     chosen = low.withColumn("place", place).where(F.col("place") <= per_label).select("doc_id", "label")
     # per_label bounds this side
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .orderBy("doc_id", "label").select("text", "label").toArrow())
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[pa.ChunkedArray, list]:
+    """The texts and labels of ``sampled_texts``, in order of their ids."""
+    rows = sampled_texts(docs, labels, per_label).orderBy("doc_id", "label").select("text", "label").toArrow()
     return rows["text"], rows["label"].to_pylist()
 
 
+def trained_in_task(sample: DataFrame, train: Callable[[pa.ChunkedArray, list], object]) -> object:
+    """Train a model on ``sampled_texts`` in a task, so that the driver holds the finished model only."""
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+        return pa.table({"model": pa.array([pickle.dumps(train(table["text"], table["label"].to_pylist()))], pa.binary())})
+
+    # the sample is bounded, so one task can hold it
+    model = sample.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(fit, "model binary").first()
+    return pickle.loads(bytes(model[0])) if model else train(pa.chunked_array([], pa.string()), [])
+
+
 def part_of_ids(modulus: int) -> Column:
     """The remainder of a checksum of ``doc_id`` as text, which deals documents into stable parts."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % modulus
@@ -39,7 +57,7 @@ class Words:
     """The words of a block of texts and the features of each distinct word.
 
     ``word`` gives, for every word in order, its row among the distinct words;
-    ``texts`` the offset of each text's first word.  The features of distinct word i
+    ``texts`` the offset of each text's first word, ``names`` the hash of each distinct word.  The features of distinct word i
     are ``features[offsets[i]:offsets[i + 1]]``: the hash of the whole word, then those of
     its character n-grams, all as places in a table of ``buckets``.
     """
@@ -48,6 +66,7 @@ class Words:
         starts, lengths, self.texts = wordhash.word_spans(data, offsets)
         hashes, _ = wordhash.hash_words(data, offsets, lower=False)
         names, first, self.word = np.unique(hashes, return_index=True, return_inverse=True)
+        self.names = names
         lengths = lengths[first] + 2
         heads = np.cumsum(lengths) - lengths
         total = int(lengths.sum())

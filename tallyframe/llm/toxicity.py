@@ -5,9 +5,9 @@ vectors for the word and its character n-grams, so a new ending does not hide a
 stem.  Two gated recurrent layers read a window forwards and backwards, attention pools
 their states, and a logistic unit scores the pool.  A document scores as its worst window.
 
-Labels are given per document, but an insult fills few of its words.  So the network is
-trained on the window of each document whose features lean most towards the toxic
-class, by counts over the sample.
+Labels are given per document, but an insult fills few of its words.  So after some passes over
+random windows, the network is trained on that window of each document which it finds
+worst itself.  Nothing but the labelled texts tells it which words matter.
 """
 
 from __future__ import annotations
@@ -20,15 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import wordhash
-from tallyframe.llm.learning import Words, labelled_sample, part_of_ids, sigmoid
+from tallyframe.llm.learning import Words, part_of_ids, sampled_texts, sigmoid, trained_in_task
 from tallyframe.tables import read_table
 
 #: Labelled documents of each class that the network is trained on, at most.
 SAMPLE = 2000
 BUCKETS = 1 << 17
-VECTOR, HIDDEN = 6, 6
+VECTOR, HIDDEN = 12, 12
 #: Words in a window, and from the start of one window to the next.
 WINDOW, STRIDE = 48, 36
+#: Passes over the sample and steps of training, at least.  In the first quarter windows are chosen at random.
+EPOCHS, STEPS = 10, 250
+#: Step size of the vectors.
+RATE = 0.1
 
 
 def windows(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +68,7 @@ class Network:
 
     def project(self, vectors: np.ndarray) -> np.ndarray:
         """What a word adds to the gates of both layers: (direction, word, gate)."""
-        return np.einsum("wv,dvg->dwg", vectors, self.weights["in"]) + self.weights["bias"][:, None]
+        return np.matmul(vectors, self.weights["in"]) + self.weights["bias"][:, None]
 
     def run(self, inputs: np.ndarray, real: np.ndarray, keep: bool = False):
         """Scores before the logistic function; ``inputs`` is (direction, word, window, gate), ``real`` (word, window)."""
@@ -121,61 +125,72 @@ class Network:
         return grads, to_inputs
 
 
-def _leaning(texts: pa.ChunkedArray, labels: np.ndarray) -> np.ndarray:
-    """For each feature, how much more often it occurs in documents labelled 1 (log of the smoothed ratio)."""
-    seen = np.zeros((2, BUCKETS))
-    for row, end, data, offsets in wordhash.blocks(texts):
-        words = Words(data, offsets, BUCKETS)
-        for i in range(end - row):
-            distinct = np.unique(words.word[words.texts[i]:words.texts[i + 1]])
-            size = np.diff(words.offsets)[distinct]
-            at = np.repeat(words.offsets[distinct] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            seen[labels[row + i], np.unique(words.features[at])] += 1
-    totals = np.maximum(np.bincount(labels, minlength=2), 1)
-    return np.log((seen[1] + 2) / (totals[1] + 4)) - np.log((seen[0] + 2) / (totals[0] + 4)) - np.log(totals[0] + 4) + np.log(totals[1] + 4)
-
-
-def train(texts: pa.ChunkedArray, labels: list[int], steps: int = 260, batch: int = 128) -> dict:
-    """Train the network on windows of labelled texts, in about ``steps`` batches; ``labels`` are 0 or 1."""
-    labels = np.array(labels, int)
+class Sample:
+    """The words of the texts to learn from, in flat arrays, and their windows."""
+
+    def __init__(self, texts: pa.ChunkedArray):
+        word, starts, ends, owners = [], [], [], []
+        features, sizes = [], []  # of words that no earlier block has
+        known: dict[int, int] = {}
+        words_before = 0
+        for row, _, data, offsets in wordhash.blocks(texts):
+            words = Words(data, offsets, BUCKETS)
+            text, start, end = windows(words.texts)
+            before = len(known)
+            numbers = np.array([known.setdefault(name, len(known)) for name in words.names.tolist()], np.int32)
+            new, size = numbers >= before, np.diff(words.offsets)
+            word.append(numbers[words.word])
+            features.append(words.features[np.repeat(new, size)].astype(np.int32))
+            sizes.append(size[new])
+            for parts, part in ((starts, start + words_before), (ends, end + words_before), (owners, text + row)):
+                parts.append(part)
+            words_before += len(words.word)
+        self.word, self.features, self.sizes, self.start, self.end, self.text = (
+            np.concatenate(x) if x else np.zeros(0, np.int64) for x in (word, features, sizes, starts, ends, owners))
+        self.offsets = np.concatenate(([0], np.cumsum(self.sizes)))
+
+    def batch(self, chosen: np.ndarray):
+        """The distinct words of some windows, their features with the first of each word, and where each word stands in the windows."""
+        rows = _padded(self.word, self.start[chosen], self.end[chosen], -1).T
+        known, place = np.unique(rows, return_inverse=True)
+        blank = int(len(known) > 0 and known[0] < 0)
+        known, place = known[blank:], place.reshape(rows.shape) - blank
+        size = self.sizes[known]
+        heads = np.cumsum(size) - size
+        at = np.repeat(self.offsets[known] - heads, size) + np.arange(size.sum())
+        return self.features[at], heads, size, place
+
+
+def train(texts: pa.ChunkedArray, labels: list[int], batch: int = 128) -> dict:
+    """Train the network on windows of labelled texts; ``labels`` are 0 or 1."""
+    labels = np.array(labels, np.float32)
     random = np.random.default_rng(4)
     vectors = random.normal(0, 0.1, (BUCKETS, VECTOR)).astype(np.float32)
-    network = Network()
-    if len(labels):
-        vectors[:, 0] = _leaning(texts, labels)
-    examples = []  # features of the words in each window, and the label
-    for row, end, data, offsets in wordhash.blocks(texts):
-        words = Words(data, offsets, BUCKETS)
-        lean = np.concatenate(([0], np.cumsum(np.maximum(words.mean(vectors[:, 0])[words.word] - 0.3, 0))))
-        text, start, stop = windows(words.texts)
-        strength = lean[stop] - lean[start]
-        order = np.lexsort((-strength, text))
-        first = order[np.concatenate(([True], text[order][1:] != text[order][:-1]))]
-        clean = random.choice(len(text), min(len(text), len(first)), replace=False)
-        for k in np.concatenate((first, clean[labels[row + text[clean]] == 0])):
-            features = [words.features[words.offsets[w]:words.offsets[w + 1]] for w in words.word[start[k]:stop[k]]]
-            examples.append((features, labels[row + text[k]]))
+    network, sample = Network(), Sample(texts)
+    squares = np.full(BUCKETS, 1e-4, np.float32)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.weights.items()}
     step = 0
-    for _ in range(-(-steps * batch // len(examples)) if examples else 0):
-        order = random.permutation(len(examples))
-        for a in range(0, len(order), batch):
-            chosen = [examples[i] for i in order[a:a + batch]]
-            real = np.array([[t < len(f) for f, _ in chosen] for t in range(WINDOW)], np.float32)
-            flat = [(t, i, f[t]) for i, (f, _) in enumerate(chosen) for t in range(len(f))]
-            if not flat:
+    epochs = max(EPOCHS, -(-STEPS * batch // len(labels))) if len(labels) else 0
+    warm_up = epochs // 4
+    for epoch in range(epochs):
+        # each text by its worst window so far, at first by any
+        draw = random.random(len(sample.text))
+        if epoch >= warm_up and (epoch - warm_up) % 2 == 0:
+            scores = _window_scores(network, sample, vectors)
+        chosen = random.permutation(_first_of(sample.text, scores if epoch >= warm_up else draw))
+        for a in range(0, len(chosen), batch):
+            part = chosen[a:a + batch]
+            features, heads, size, place = sample.batch(part)
+            if not len(size):
                 continue
-            t, i, features = zip(*flat)
-            sizes = np.array([len(f) for f in features])
-            features = np.concatenate(features)
-            heads = np.cumsum(sizes) - sizes
-            entered = np.add.reduceat(vectors[features], heads, axis=0) / sizes[:, None].astype(np.float32)
-            inputs = np.zeros((2, WINDOW, len(chosen), 3 * HIDDEN), np.float32)
-            inputs[:, t, i] = network.project(entered)
-            target = np.array([y for _, y in chosen], np.float32)
-            error = ((sigmoid(network.run(inputs, real)) - target) / len(chosen)).astype(np.float32)
+            real = (place >= 0).astype(np.float32)
+            entered = np.add.reduceat(vectors[features], heads, axis=0) / size[:, None].astype(np.float32)
+            inputs = network.project(entered)[:, place]
+            error = ((sigmoid(network.run(inputs, real)) - labels[sample.text[part]]) / len(part)).astype(np.float32)
             grads, to_inputs = network.gradients(inputs, real, error)
-            received = to_inputs[:, t, i]
+            received = np.zeros((2, len(size), 3 * HIDDEN), np.float32)
+            for d in range(2):
+                np.add.at(received[d], place[place >= 0], to_inputs[d][place >= 0])
             grads["in"] = np.einsum("wv,dwg->dvg", entered, received)
             step += 1
             for k, g in grads.items():
@@ -183,11 +198,41 @@ def train(texts: pa.ChunkedArray, labels: list[int], steps: int = 260, batch: in
                 one += 0.1 * (g - one)
                 two += 0.01 * (g * g - two)
                 network.weights[k] -= (0.01 * one / (1 - 0.9 ** step) / (np.sqrt(two / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
-            to_words = np.einsum("dwg,dvg->wv", received, network.weights["in"]) / sizes[:, None]
-            np.subtract.at(vectors, features, np.repeat(0.5 * to_words, sizes, axis=0).astype(np.float32))
+            # features take steps by their own past gradients, so that rare ones learn as fast as common ones
+            to_words = np.repeat(np.einsum("dwg,dvg->wv", received, network.weights["in"]) / size[:, None].astype(np.float32), size, axis=0)
+            np.add.at(squares, features, (to_words ** 2).mean(axis=1))
+            np.subtract.at(vectors, features, RATE * to_words / np.sqrt(squares[features])[:, None])
     return {"weights": network.weights, "vectors": vectors}
 
 
+def _first_of(text: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each text, its window with the highest value."""
+    ranked = np.lexsort((-order, text))
+    return ranked[np.concatenate(([True], text[ranked][1:] != text[ranked][:-1]))]
+
+
+def _window_scores(network: Network, sample: Sample, vectors: np.ndarray) -> np.ndarray:
+    """The network's present score of every window of the sample."""
+    means = np.zeros((len(sample.sizes) + 1, VECTOR), np.float32)
+    for a in range(0, len(sample.sizes), 1 << 13):  # small parts stay in the processor's cache
+        heads = sample.offsets[a:a + (1 << 13) + 1]
+        size = np.diff(heads)
+        means[a:a + len(size)] = np.add.reduceat(vectors[sample.features[heads[0]:heads[-1]]], heads[:-1] - heads[0], axis=0) / size[:, None]
+    gates = network.project(means)
+    return _scored(network, gates, sample.word, sample.start, sample.end)
+
+
+def _scored(network: Network, gates: np.ndarray, word: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Scores of windows over words whose share in the gates is known; the last row of ``gates`` is blank."""
+    scores = [np.zeros(0, np.float32)]
+    for a in range(0, len(start), 2048):
+        part = slice(a, a + 2048)
+        rows = _padded(word, start[part], end[part], gates.shape[1] - 1).T
+        real = (np.arange(WINDOW)[:, None] < (end - start)[part]).astype(np.float32)
+        scores.append(network.run(gates[:, rows], real))
+    return np.concatenate(scores)
+
+
 def score(model: dict, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The probability of label 1 for each text: that of its worst window."""
     network = Network()
@@ -198,11 +243,7 @@ def score(model: dict, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
         gates = network.project(np.concatenate((words.mean(model["vectors"]), np.zeros((1, VECTOR), np.float32))))
         text, start, end = windows(words.texts)
         worst = np.full(len(offsets) - 1, -np.inf)
-        for a in range(0, len(text), 2048):
-            part = slice(a, a + 2048)
-            rows = _padded(words.word, start[part], end[part], gates.shape[1] - 1).T
-            real = (np.arange(WINDOW)[:, None] < (end - start)[part]).astype(np.float32)
-            np.maximum.at(worst, text[part], network.run(gates[:, rows], real))
+        np.maximum.at(worst, text, _scored(network, gates, words.word, start, end))
         scores.append(sigmoid(worst))
     return np.concatenate(scores) if scores else np.zeros(0)
 
@@ -212,7 +253,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> dict:
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1).
     """
-    return train(*labelled_sample(docs, labels, per_label))
+    return trained_in_task(sampled_texts(docs, labels, per_label), train)
 
 
 def apply(docs: DataFrame, model: dict) -> DataFrame:

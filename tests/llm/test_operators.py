@@ -223,6 +223,38 @@ def test_classifiers_learn_and_take_any_text(spark):
     assert np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in scored if 120 <= r.doc_id < 160]) >= 0.9
 
 
+def test_toxicity_of_a_text_is_that_of_its_worst_window():
+    texts = pa.chunked_array([["a b c", "", None, " ".join(f"w{k % 97}" for k in range(400)), "x " * 49]])
+    pick = np.random.default_rng(1)
+    network = toxicity.Network()
+    model = {"weights": network.weights, "vectors": pick.normal(0, 1, (toxicity.BUCKETS, toxicity.VECTOR)).astype(np.float32)}
+    weights = {k: v.astype(float) for k, v in network.weights.items()}
+    size = toxicity.HIDDEN
+
+    def read(vectors):
+        """One window, word by word."""
+        states = np.zeros((len(vectors), 2 * size))
+        for d, order in enumerate((range(len(vectors)), range(len(vectors) - 1, -1, -1))):
+            h = np.zeros(size)
+            for t in order:
+                x, fed = vectors[t] @ weights["in"][d] + weights["bias"][d], h @ weights["state"][d]
+                update, reset = (1 / (1 + np.exp(-(x[k:k + size] + fed[k:k + size]))) for k in (0, size))
+                h = h + update * (np.tanh(x[2 * size:] + reset * fed[2 * size:]) - h)
+                states[t, d * size:(d + 1) * size] = h
+        look = np.exp(states @ weights["look"])
+        return (look / max(look.sum(), 1e-9)) @ states @ weights["out"] + weights["level"][0]
+
+    for text, got in zip(texts.to_pylist(), toxicity.score(model, texts)):
+        words = (text or "").split()
+        vectors = []
+        for w in words:
+            one = toxicity.Words(np.frombuffer(w.encode(), np.uint8), np.array([0, len(w)]), toxicity.BUCKETS)
+            vectors.append(model["vectors"][one.features].astype(float).mean(axis=0))
+        starts = range(0, max(1, len(words) - toxicity.WINDOW + toxicity.STRIDE), toxicity.STRIDE)
+        worst = max(read(np.array(vectors[a:a + toxicity.WINDOW]).reshape(-1, toxicity.VECTOR)) for a in starts)
+        assert got == pytest.approx(1 / (1 + np.exp(-worst)), abs=1e-4)
+
+
 def test_languages(spark):
     english, german = "the house and the garden with water", "das haus und der garten mit wasser"
     docs = table(spark, [(1, english), (2, german), (3, "the water"), (4, "und der garten"), (5, None), (6, "12 34 !"), (7, "")])
