@@ -1,11 +1,14 @@
 """Finding benchmark questions in documents, also when their numbers, names or units were changed.
 
-Texts become templates: numbers, names and units turn into typed placeholders, all other
-words are lower-cased and lose their punctuation.  Windows of five template words are
-hash-joined with those of the benchmark.  Along each alignment of an item with a
-document, the slots must be consistent: one value in the item stands for one value
-in the document, and the other way round.  A document that holds at least 0.8 of an
-item's windows in consistent alignments is contaminated.
+Texts become templates: numbers and units turn into typed placeholders, all other words are
+lower-cased and lose their punctuation.  A second template also has a placeholder for each
+name, that is, for each capitalised word that is no common one, wherever it stands.  Windows
+of five template words are hash-joined with those of the benchmark, and either template may
+match: the first finds copies in other letter case, the second those with other names.
+Along each alignment of an item with a document, the slots must be consistent: one value in
+the item stands for one value in the document, and the other way round.  A document that
+holds at least 0.8 of an item's windows in consistent alignments is contaminated.  Items of
+fewer than five words are one window.
 
 Nearly all windows of a corpus match nothing.  They are dropped before the join by a
 bitmap of the benchmark's window hashes, whose size is fixed.
@@ -29,35 +32,36 @@ UNITS = ("km", "m", "cm", "mm", "mi", "miles", "feet", "ft", "inches", "kg", "g"
          "gallons", "hours", "hour", "minutes", "minute", "seconds", "second", "days", "day", "weeks", "months", "years",
          "dollars", "euros", "cents", "percent", "mph", "kmh", "degrees")
 
-# A capitalised word inside a sentence: after a lower-case letter, a digit or a comma.
-_NAME = r"([\p{Ll}\p{N},;:]\s)(\p{Lu}\p{Ll})"
+# Words that are no names where they are capitalised.
+COMMON = ("a", "an", "and", "are", "as", "at", "but", "by", "can", "did", "do", "does", "each", "find", "for", "from", "given", "he", "her", "his",
+          "how", "i", "if", "in", "is", "it", "its", "let", "of", "on", "or", "she", "so", "the", "their", "then", "there", "they", "this", "to", "was",
+          "we", "were", "what", "when", "where", "which", "while", "who", "why", "will", "with", "you")
 
 
-def _marked(text: Column) -> Column:
-    """The text without punctuation, each name (a capitalised word inside a sentence) with an @ before it."""
-    plain = F.translate(F.coalesce(text, F.lit("")), "@#~", "")
-    return F.regexp_replace(F.regexp_replace(plain, _NAME, "$1@$2"), r"[^\p{L}\p{M}\p{N}@\s]+", "")
+def template_windows(table: DataFrame, key: str, sizes: list[int] | None = None) -> DataFrame:
+    """The windows of the texts: the key column, ``at``, ``size`` in words, the hashes ``plain`` and ``named``
+    of the two templates, and the values of the first and last word where they are placeholders.
 
-
-def _template(marked: Column) -> Column:
-    """Placeholders for names (@), numbers (#) and units after a number (~); as many words as before."""
-    named = F.lower(F.regexp_replace(marked, r"@[\p{L}\p{M}\p{N}]+", "@"))
-    return F.regexp_replace(F.regexp_replace(named, r"\p{N}+", "#"), rf"(#\s+)(?:{'|'.join(UNITS)})(?=\s|$)", "$1~")
-
-
-def template_windows(table: DataFrame, key: str) -> DataFrame:
-    """All windows of the texts: the key column, ``at``, ``window`` (a hash), and the values of the
-    first and last word where they are placeholders."""
-    split = table.select(key, _marked(F.col("text")).alias("marked")).select(
-        key, F.split(F.trim(_template(F.col("marked"))), r"\s+").alias("words"), F.split(F.trim("marked"), r"\s+").alias("values"))
-    split = split.select(key, F.transform("words", lambda w: F.xxhash64(w)).alias("words"), F.expr(
-        "transform(words, (w, i) -> if(w rlike '[@#~]', lower(values[i]), null))").alias("slots"))
-    run = ", ".join(f"words[i + {k}]" for k in range(WINDOW))  # slice() would copy all words for each window
-    window = F.expr(f"""
-        transform(if(size(words) >= {WINDOW}, sequence(0, size(words) - {WINDOW}), array()), i -> struct(
-          i as at, xxhash64({run}) as window, slots[i] as head, slots[i + {WINDOW - 1}] as tail))""")
+    Without ``sizes``, a text shorter than a full window is one window itself.
+    """
+    text = F.trim(F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), r"[^\p{L}\p{M}\p{N}\s]+", ""), r"\s+", " "))
+    numbers = F.regexp_replace("text", r"\p{N}+", "#")
+    split = table.select(key, text.alias("text")).select(
+        key, F.split("text", " ").alias("values"), F.split(F.regexp_replace(numbers, rf"(# )(?i:{'|'.join(UNITS)})(?= |$)", "$1~"), " ").alias("words"))
+    common = ", ".join(f"'{w}'" for w in COMMON)
+    split = split.select(
+        key, F.expr("transform(words, w -> xxhash64(lower(w)))").alias("plain"),
+        F.expr(f"transform(words, w -> if(w = lower(w) or lower(w) in ({common}), xxhash64(lower(w)), 0L))").alias("named"),
+        F.expr("transform(words, (w, i) -> if(w <> lower(w) or w = '~' or contains(w, '#'), lower(values[i]), null))").alias("slots"))
+    windows = []
+    for n in sizes or range(1, WINDOW + 1):
+        # slice() would copy all words for each window
+        plain, named = (", ".join(f"{column}[i + {k}]" for k in range(n)) for column in ("plain", "named"))
+        whole = f"size(plain) >= {n}" if sizes or n == WINDOW else f"size(plain) = {n}"
+        windows.append(f"""transform(if({whole}, sequence(0, size(plain) - {n}), array()), i -> struct(
+            i as at, {n} as size, xxhash64({plain}) as plain, xxhash64({named}) as named, slots[i] as head, slots[i + {n - 1}] as tail))""")
     # explode() would have the optimizer test the size of the list first, and so compute it twice
-    return split.select(key, F.explode_outer(window).alias("w")).where("w is not null").select(key, "w.*")
+    return split.select(key, F.explode_outer(F.expr(f"concat({', '.join(windows)})")).alias("w")).where("w is not null").select(key, "w.*")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -66,12 +70,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns one row per ``doc_id`` and ``item_id``: ``windows`` (of the item found in the document),
     ``item_windows`` and ``share``.
 
-    * NULL and empty texts contain nothing.  Items of fewer than five words cannot be found.
+    * NULL and empty texts contain nothing, and items without a letter or digit are never found.
     * Rows repeated under one id count as one text; so do equal items under different ids, each
       of which is reported.  Rows with a NULL id are ignored.
     * If either table is empty, so is the result.  Other columns are ignored.
     """
-    items = template_windows(benchmark.where("item_id is not null"), "item_id").dropDuplicates(["item_id", "at", "window"])
+    both = F.explode(F.array_distinct(F.array("plain", "named")))
+    items = template_windows(benchmark.where("item_id is not null").where(F.col("text").rlike(r"[\p{L}\p{M}\p{N}]")), "item_id").withColumn("window", both).dropDuplicates(["item_id", "at", "window"])
+    lengths = [r["size"] for r in items.select("size").distinct().collect()]  # five at most
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("item_windows"))
 
     place = F.pmod(F.col("window"), F.lit(BITMAP_WORDS * 64))
@@ -80,12 +86,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     every = docs.sparkSession.range(BITMAP_WORDS).select(F.col("id").cast("int").alias("word")).join(words, "word", "left")
     bitmap = every.agg(F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("all")).select("all.bits")
 
-    found = template_windows(docs.where("doc_id is not null"), "doc_id")
-    found = found.where(F.getbit(F.get(bitmap.scalar(), (place / 64).cast("int")), F.pmod("window", F.lit(64)).cast("int")) == 1)
+    def listed(window: str) -> Column:
+        word = (F.pmod(F.col(window), F.lit(BITMAP_WORDS * 64)) / 64).cast("int")
+        return F.getbit(F.get(bitmap.scalar(), word), F.pmod(window, F.lit(64)).cast("int")) == 1
+
+    found = template_windows(docs.where("doc_id is not null"), "doc_id", lengths or [WINDOW])
+    found = found.where(listed("plain") | listed("named")).withColumn("window", both)
 
     hits = found.join(items.select("item_id", F.col("at").alias("item_at"), "window",
                                    F.col("head").alias("item_head"), F.col("tail").alias("item_tail")), "window")
-    slots = F.array_compact(F.array(*[F.when(F.col(mine).isNotNull(), F.struct(F.col(theirs).alias("item"), F.col(mine).alias("doc")))
+    slots = F.array_compact(F.array(*[F.when(F.col(mine).isNotNull() & F.col(theirs).isNotNull(), F.struct(F.col(theirs).alias("item"), F.col(mine).alias("doc")))
                                       for mine, theirs in (("head", "item_head"), ("tail", "item_tail"))]))
     aligned = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))

@@ -179,12 +179,24 @@ def test_benchmark_leaks(spark):
     mixed = "If 5 pens cost 5 coins then 5 more pens and 5 more coins make how many pens and coins"
     docs = [(1, f"Some text before, {item} and after."), (2, f"Well. {other}, they said."), (3, "Nothing of the kind is in this text at all."),
             (4, None), (5, ""), (6, mixed.replace("5 pens", "7 pens").replace("5 coins", "8 coins")), (7, mixed.replace("5", "6"))]
-    benchmark = spark.createDataFrame([(1, item, "x"), (2, "too short", "x"), (3, None, "x"), (4, mixed, "x")], "item_id bigint, text string, doc_id string")
+    benchmark = spark.createDataFrame([(1, item, "x"), (2, "...", "x"), (3, None, "x"), (4, mixed, "x")], "item_id bigint, text string, doc_id string")
     got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, docs), benchmark).collect()}
     assert got == {(1, 1), (2, 1), (7, 4)}  # in document 6 one number stands for two
     assert decontamination.drop_contaminated(table(spark, docs), benchmark).count() == 4
 
 
+def test_leaks_with_other_names_letter_case_or_few_words(spark):
+    anna = "Anna has 5 apples and buys 7 more at the market. Anna gives 3 of them to a friend. How many apples does she have now?"
+    train = "A train leaves Boston at 9 and travels 120 km in 2 hours so how fast does it go on average today"
+    benchmark = spark.createDataFrame([(1, anna), (2, train), (3, "What is the capital of France?"), (4, "Define photosynthesis briefly"),
+                                       (4, "Define photosynthesis briefly")], "item_id bigint, text string")
+    docs = [(1, anna.replace("Anna", "Maria")), (2, train.lower()), (3, "He then asked, What is the capital of France? Nobody knew."),
+            (4, "Please define photosynthesis briefly."), (5, "Paris is the capital of France, and Rome is not."), (6, "We define it briefly: photosynthesis."),
+            (7, "x " * 200_000 + train.upper() + " y" * 200_000), (None, anna), (8, "nothing"), (8, anna)]
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, docs), benchmark).collect()}
+    assert got == {(1, 1), (2, 2), (3, 3), (4, 4), (7, 2), (8, 1)}
+
+
 def test_repeated_lines(spark):
     line = "this is a long boilerplate line that many documents carry at their very end with little change " * 2
     docs = [(1, f"first text\n{line}"), (2, f"{line.upper()}!\nsecond text"), (3, f"third\n\n{line}\n{line}"), (4, None), (5, ""), (6, "--\n--")]
