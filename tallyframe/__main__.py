@@ -2,7 +2,7 @@
 
 Jobs and their arguments::
 
-    word-count        INPUT COUNTS RANKED
+    word-count        INPUT COUNTS RANKED         (with --long after the name, RANKED has one line per word)
     word-length       INPUT OUTPUT
     toronto-outcome   INPUT COUNTS RANKED
     ontario-acquisition INPUT COUNTS RANKED
@@ -14,6 +14,8 @@ Jobs and their arguments::
     count-csv-field   INPUT COUNTS RANKED FIELD   (quoted CSV)
     count-fields      INPUT OUTPUT FIELD...       (comma-separated lines; one row per combination)
     case-history      INPUT SIGHTINGS HISTORY     (adds the extracts in INPUT to the table SIGHTINGS)
+    extract-audit     INPUT OUTPUT                (new, repeated and corrected records per extract)
+    nowcast           INPUT OUTPUT DATE           (cases per day as expected once all are reported)
 
 Line 1 of each CSV file is its header; ``--no-header`` after the job's name says
 that there is none.
@@ -36,7 +38,7 @@ from __future__ import annotations
 import sys
 
 from tallyframe import session
-from tallyframe.plans import case_trends, jobs, ontario
+from tallyframe.plans import case_trends, jobs, ontario, surveillance
 from tallyframe.streaming import streams
 
 JOBS = {
@@ -52,6 +54,8 @@ JOBS = {
     "count-csv-field": (jobs.quoted_field_job, 4),
     "count-fields": (jobs.count_fields, 3),
     "case-history": (lambda spark, src, seen, out: case_trends.load_history(spark, jobs.line_table(spark, src), seen, out), 3),
+    "extract-audit": (lambda spark, src, out: surveillance.write_audit(spark, jobs.line_table(spark, src), out), 2),
+    "nowcast": (lambda spark, src, out, day: surveillance.write_nowcast(spark, jobs.line_table(spark, src), out, day), 3),
     "stream-words": (streams.run_word_count, 3),
     "stream-outcomes": (streams.run_outcome_counts, 3),
     "stream-weekly": (streams.run_weekly_cases, 4),
@@ -71,6 +75,9 @@ def main(argv: list[str] | None = None) -> int:
     if args[1:2] == ["--no-header"] and args[0] in HEADED:
         del args[1]
         options["header"] = False
+    if args[:2] == ["word-count", "--long"]:
+        del args[1]
+        options["long"] = True
     given = len(args) - 1
     if not args or args[0] not in JOBS or given < JOBS[args[0]][1] or (given > JOBS[args[0]][1] and args[0] not in OPEN_ENDED):
         print(__doc__, file=sys.stderr)

@@ -49,10 +49,19 @@ def _ranked_from_counts(spark: SparkSession, counts_path: str, ranked_path: str)
     return ranked.orderBy("n")
 
 
-def word_count(spark: SparkSession, input_path: str, counts_path: str, ranked_path: str) -> DataFrame:
+def word_count(spark: SparkSession, input_path: str, counts_path: str, ranked_path: str, long: bool = False) -> DataFrame:
     """Count stripped words in the text files, write ``word<TAB>count`` lines in word
-    order, then ``count<TAB>members`` lines in count order; returns the ranked buckets."""
+    order, then ``count<TAB>members`` lines in count order; returns the ranked buckets.
+
+    About half of a vocabulary occurs once, and its words then share one line.  With ``long``, the ranked output
+    is a ``count<TAB>word`` line for each word, which suits inputs of any size."""
     counts = words.count_words(read_text(spark, input_path))
+    if long:
+        stored = write_table(counts, session.fresh_folder(spark, "word-counts"))
+        write_key_values(stored, counts_path, "word", "n")
+        ranked = aggregate.bucket_rows(stored, "word", "n", member="word")
+        ranked.select(F.concat_ws("\t", F.col("n").cast("string"), "word").alias("line")).write.mode("errorifexists").text(ranked_path)
+        return ranked
     write_key_values(counts, counts_path, "word", "n")
     return _ranked_from_counts(spark, counts_path, ranked_path)
 

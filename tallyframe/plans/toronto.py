@@ -14,6 +14,7 @@ from tallyframe import session, tables
 from tallyframe.functions.dates import ISO_DATE, parse_date, week_start
 from tallyframe.functions.fields import label
 from tallyframe.operators import aggregate
+from tallyframe.operators.merge import latest_per_key
 from tallyframe.plans.cases import profile, ranked_counts
 from tallyframe.sources import records as rec
 from tallyframe.sources.tables_out import write_table
@@ -43,6 +44,21 @@ def case_labels(records: DataFrame) -> DataFrame:
     )
 
 
+def severity(lines: DataFrame) -> DataFrame:
+    """Cases per ``age_group`` and the percentage of them ever in hospital, in intensive care or intubated, or fatal.
+
+    The latest version of each case counts.
+    """
+    marks = {"hospital_pct": ("ever_in_hospital", "Yes"), "icu_pct": ("ever_in_icu", "Yes"),
+             "intubated_pct": ("ever_intubated", "Yes"), "fatal_pct": ("outcome", "FATAL")}
+    # the last field is one of them, and must not keep a line's carriage return
+    clean = lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    fields = ["age_group", *[name for name, _ in marks.values()]]
+    latest = latest_per_key(toronto_records(clean, ["case_id", *fields]), "case_id", ("received_at", "line_id"), fields)
+    return latest.groupBy("age_group").agg(F.count("*").alias("cases"), *[
+        (100 * F.count_if(F.col(name) == value) / F.count("*")).alias(pct) for pct, (name, value) in marks.items()])
+
+
 def short_lines(lines: DataFrame, width: int = len(rec.TORONTO_FIELDS)) -> DataFrame:
     """Body lines with fewer than ``width`` comma-separated fields, with reason 'short'."""
     counted = rec.body_lines(lines).select(
@@ -104,6 +120,11 @@ def toronto_case_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile(r, PROFILE_DIMENSIONS)
 
 
+def toronto_severity_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``severity`` of the Toronto case lines."""
+    return severity(tables.toronto_case_lines(spark, tables_dir))
+
+
 def toronto_weekly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cases per reported week (starting Monday) and outcome; unparsable report dates are dropped."""
     r = toronto_records(_lines(spark, tables_dir), ["reported_date", "outcome"])
@@ -126,6 +147,13 @@ def toronto_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Field i of the layout is f[i + 1] in DuckDB's one-based lists.
 
+TORONTO_SEVERITY_SQL = r"""
+WITH r AS (SELECT line_id, received_at, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM toronto_case_lines WHERE line_no > 1),
+c AS (SELECT arg_max(f, (received_at, line_id)) AS f FROM r WHERE len(f) >= 17 GROUP BY f[1])
+SELECT f[3] AS age_group, count(*)::BIGINT AS cases, 100.0 * count(*) FILTER (f[15] = 'Yes') / count(*), 100.0 * count(*) FILTER (f[16] = 'Yes') / count(*),
+       100.0 * count(*) FILTER (f[17] = 'Yes') / count(*), 100.0 * count(*) FILTER (f[11] = 'FATAL') / count(*)
+FROM c GROUP BY 1"""
+
 _RECORDS_CTE = """
 WITH r AS (SELECT line_id, string_split(line, ',') AS f FROM toronto_case_lines WHERE line_no > 1)
 """

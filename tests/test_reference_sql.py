@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from tallyframe.plans import case_trends, keywords, ontario, players, prices, reports, risk, toronto, words
+from tallyframe.plans import case_trends, keywords, ontario, players, prices, reports, risk, surveillance, toronto, word_pairs, words
 
 TABLES = ["text_lines", "toronto_case_lines", "ontario_case_lines", "player_lines", "price_lines", "report_texts"]
 
@@ -58,6 +58,9 @@ CASES = [
     (risk.ticker_risk_report, risk.TICKER_RISK_REPORT_SQL),
     (case_trends.ontario_daily_trend, case_trends.ONTARIO_DAILY_TREND_SQL),
     (case_trends.ontario_case_history, case_trends.ONTARIO_CASE_HISTORY_SQL),
+    (word_pairs.word_pair_associations, word_pairs.WORD_PAIR_ASSOCIATIONS_SQL),
+    (toronto.toronto_severity_by_age_group, toronto.TORONTO_SEVERITY_SQL),
+    (surveillance.ontario_extract_audit, surveillance.ONTARIO_EXTRACT_AUDIT_SQL),
 ]
 
 
@@ -89,7 +92,10 @@ DIRTY = [(toronto.toronto_case_profile, toronto.TORONTO_CASE_PROFILE_SQL),
          (ontario.ontario_line_quarantine, ontario.ONTARIO_LINE_QUARANTINE_SQL),
          (players.player_value_thousands, players.PLAYER_VALUE_THOUSANDS_SQL),
          (prices.price_line_quarantine, prices.PRICE_LINE_QUARANTINE_SQL),
-         (words.word_counts, words.WORD_COUNTS_SQL)]
+         (words.word_counts, words.WORD_COUNTS_SQL),
+         (word_pairs.word_pair_associations, word_pairs.WORD_PAIR_ASSOCIATIONS_SQL),
+         (toronto.toronto_severity_by_age_group, toronto.TORONTO_SEVERITY_SQL),
+         (surveillance.ontario_extract_audit, surveillance.ONTARIO_EXTRACT_AUDIT_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", DIRTY, ids=[c[0].__name__ for c in DIRTY])
