@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ignored; ids that have no other link are absent.
 
     Each round hangs every id below its smallest neighbour, follows those
-    parents up to eight steps, and keeps the links between different parents,
+    parents up to four steps, and keeps the links between different parents,
     so long chains shrink by a constant factor.  Grouping takes a minimum and so
     combines before the shuffle, whatever the number of links of one id.
     """
@@ -34,8 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                   .distinct(), "links")
     labels = live.select("a").union(live.select("b")).distinct().select(F.col("a").alias("id"), F.col("a").alias("component"))
     while not live.isEmpty():
-        parents = live.groupBy("a").agg(F.min("b").alias("parent"))
-        for _ in range(3):
+        # stored first, as each doubling below repeats its plan
+        parents = stored(live.groupBy("a").agg(F.min("b").alias("parent")), "parents")
+        for _ in range(2):
             above = parents.select(F.col("a").alias("parent"), F.col("parent").alias("above"))
             parents = parents.join(above, "parent", "left").select("a", F.coalesce("above", "parent").alias("parent"))
         parents = stored(parents, "parents")
