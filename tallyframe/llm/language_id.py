@@ -40,10 +40,8 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 
 def fill_filters(texts: pa.ChunkedArray, labels: list[str]) -> dict:
-    """Fill the filters from texts with known languages (64 at most)."""
+    """Fill the filters from texts with known languages; each 64 of them share a row of masks."""
     names = sorted(set(labels))
-    if len(names) > 64:
-        raise ValueError(f"{len(names)} languages; one mask holds 64")
     language = np.array([names.index(x) for x in labels], np.int64)
     grams, counts = [], []
     for row, end, data, offsets in wordhash.blocks(texts):
@@ -62,12 +60,12 @@ def fill_filters(texts: pa.ChunkedArray, labels: list[str]) -> dict:
         shares[k] += np.bincount(where[at:at + len(n)], n, len(known))
         at += len(n)
     shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
-    masks = np.zeros(SLOTS, np.uint64)
+    masks = np.zeros((max(1, -(-len(names) // 64)), SLOTS), np.uint64)
     for k in range(len(names)):
         inside = known[(shares[k] > 0) & (shares[k] >= LEAST_SHARE * shares.max(axis=0))]
         for slots in _slots(inside):
-            masks[slots] |= np.uint64(1 << k)
-    full = np.array([np.count_nonzero(masks & np.uint64(1 << k)) / SLOTS for k in range(len(names))])
+            masks[k // 64, slots] |= np.uint64(1 << k % 64)
+    full = np.array([np.count_nonzero(masks[k // 64] & np.uint64(1 << k % 64)) / SLOTS for k in range(len(names))])
     return {"names": names, "masks": masks, "by_chance": full ** PROBES}
 
 
@@ -79,14 +77,14 @@ def identify(filters: dict, texts: pa.Array | pa.ChunkedArray) -> tuple[list[str
         n = np.diff(words.texts)
         text = np.repeat(np.arange(end - row), n)
         # the first feature of a word is the word itself
-        held = np.full(len(words.features), ~np.uint64(0))
+        held = np.full((len(filters["masks"]), len(words.features)), ~np.uint64(0))
         for slots in _slots(words.features):
-            held &= filters["masks"][slots]
+            held &= filters["masks"][:, slots]
         size = np.diff(words.offsets)
         total = np.bincount(text, size[words.word], end - row)
         hits = np.zeros((len(filters["names"]), end - row))
         for k, chance in enumerate(filters["by_chance"]):
-            per_word = np.add.reduceat(((held >> np.uint64(k)) & np.uint64(1)).astype(np.int64), words.offsets[:-1]) if len(size) else size
+            per_word = np.add.reduceat(((held[k // 64] >> np.uint64(k % 64)) & np.uint64(1)).astype(np.int64), words.offsets[:-1]) if len(size) else size
             hits[k] = (np.bincount(text, per_word[words.word], end - row) - total * chance) / max(1e-9, 1 - chance)
         hits = np.clip(hits / np.maximum(total, 1), 0, 1)
         best = hits.argmax(axis=0) if len(hits) else np.zeros(end - row, int)

@@ -275,6 +275,14 @@ def test_languages(spark):
     assert got == {1: "en", 2: "de", 3: "en", 4: "de", 5: "und", 6: "und", 7: "und"}
 
 
+def test_more_languages_than_bits_of_a_mask():
+    pick = random.Random(3)
+    texts = [" ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)) for _ in range(150)]
+    names = [f"l{k:03}" for k in range(150)]
+    filters = language_id.fill_filters(pa.chunked_array([texts]), names)
+    assert language_id.identify(filters, pa.array([t[:80] for t in texts]))[0] == names
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 201), (300, 300), (None, 4)], "a bigint, b bigint")
     got = {r.id: r.component for r in connected_components(links).collect()}
