@@ -205,6 +205,30 @@ def test_repeated_lines(spark):
         1: (2, 0, docs[0][1]), 2: (2, 1, "second text"), 3: (4, 2, "third\n"), 4: (0, 0, None), 5: (1, 0, ""), 6: (2, 0, "--\n--")}
 
 
+@pytest.mark.parametrize("n_words", [10, 20, 40, 900])
+def test_lines_with_one_changed_word(spark, n_words):
+    """Of made-up lines that come twice, the second time with another word somewhere, the second goes."""
+    pick = random.Random(n_words)
+    word = lambda: "".join(pick.choices("abcdefghijklmnoprstuvw", k=pick.randint(4, 7)))
+    docs = []
+    for i in range(0, 200, 2):
+        words = [word() for _ in range(n_words)]
+        docs.append((i, " ".join(words)))
+        words[pick.randrange(n_words)] = word()[:5]
+        docs.append((i + 1, " ".join(words)))
+    got = result(line_dedup.drop_repeated_lines(table(spark, docs)))
+    assert not any(got[i]["n_removed"] for i in range(0, 200, 2))
+    assert sum(got[i]["n_removed"] for i in range(1, 200, 2)) >= 97
+
+
+def test_long_lines_are_compared_in_linear_time(spark):
+    words = [f"w{i * i % 9973}x{i}" for i in range(60_000)]
+    changed = words[:100] + ["other"] + words[101:-100] + ["more"] + words[-100:]
+    docs = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words[:30_000] + [w + "y" for w in words[30_000:]]))]
+    got = result(line_dedup.drop_repeated_lines(table(spark, docs)))
+    assert [got[i]["n_removed"] for i in (1, 2, 3)] == [0, 1, 0]
+
+
 def test_edit_distance_leaves_out_common_words(spark):
     pairs = [("a b c", "a x c"), ("p s", "p x s"), ("s", "x s"), ("a a", "a a a"), ("one two", "two one"), ("abc", "xbc")]
     df = spark.createDataFrame([(n, n, 9, *p) for n, p in enumerate(pairs)], "a bigint, b bigint, most int, line_a string, line_b string")
