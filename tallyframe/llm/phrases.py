@@ -14,8 +14,9 @@ runs.  The runs of all tasks meet by the hash of their words and are merged ther
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -51,13 +52,16 @@ class Trie:
         self.starts, self.containers, self.size = [0], [Counter()], 0
 
     def add(self, phrases: np.ndarray) -> None:
-        phrases = np.sort(phrases)
+        phrases, counts = np.unique(phrases, return_counts=True)
         cuts = np.searchsorted(phrases, self.starts)
         for k, (a, b) in reversed(list(enumerate(zip(cuts, [*cuts[1:], len(phrases)])))):
             if a < b:
-                self.size -= len(self.containers[k])
-                self.containers[k].update(phrases[a:b].tolist())
-                self.size += len(self.containers[k])
+                container, mine, often = self.containers[k], phrases[a:b], counts[a:b] > 1
+                self.size -= len(container)
+                container.update(mine[~often].tolist())
+                for phrase, n in zip(mine[often].tolist(), counts[a:b][often].tolist()):
+                    container[phrase] = container.get(phrase, 0) + n
+                self.size += len(container)
                 self._burst(k)
 
     def _burst(self, k: int) -> None:
@@ -89,60 +93,66 @@ class Trie:
                 yield phrases[order], counts[order]
 
 
-def _inside(bitmap: np.ndarray | None, parts: np.ndarray) -> np.ndarray:
+def _inside(bitmap: np.ndarray, parts: np.ndarray) -> np.ndarray:
     """Whether the bitmap may hold each of the hashes."""
-    if bitmap is None:
-        return np.ones(len(parts), bool)
     place = parts % np.uint64(64 * BITMAP_WORDS)
     return bitmap[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) == 1
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Sorted runs of the phrases of ``length`` words whose parts of one word less are all in the bitmap."""
-    numbers: dict[int, int] = {}
+    numbers: dict[int, int] = defaultdict(count().__next__)
     texts: list[str] = []
     tries: dict[str, Trie] = {}
 
     def runs(entries: int) -> Iterator[pa.RecordBatch]:
         names = np.fromiter(numbers, np.uint64, len(numbers)).view(np.int64)
+        spelt = pa.array(texts, pa.string())
         for lang, trie in tries.items():
             for phrases, counts in trie.spill(entries // len(tries)):
                 ids = [phrases >> ID_BITS * (length - 1 - k) & (1 << ID_BITS) - 1 for k in range(length)]
                 words = [pa.array(names[i]) for i in ids] + [pa.nulls(len(phrases), pa.int64())] * (3 - length)
-                text = pa.array([texts[i] for i in ids[0]] if length == 1 else [None] * len(phrases), pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), *words, text, pa.array(counts)],
+                text = spelt.take(pa.array(ids[0])) if length == 1 else pa.nulls(len(phrases), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), *words, text, pa.array(counts)],
                                                  ["lang", "first", "second", "third", "word", "n"])
 
     for batch in batches:
         langs = np.array(batch["lang"].to_pylist(), object)
         for row, end, data, offsets in wordhash.blocks(batch["text"]):
-            words, heads = wordhash.hash_words(data, offsets, lower=True, blank=_BLANK)
-            if not len(words):
+            spans = wordhash.word_spans(data, offsets, _BLANK)
+            words, heads = wordhash.hash_words(data, offsets, lower=True, blank=_BLANK, spans=spans)
+            if len(words) < length:
                 continue
-            start, size, _ = wordhash.word_spans(data, offsets, _BLANK)
-            known, first, word = np.unique(words, return_index=True, return_inverse=True)
+            # the phrases by their first word; all words must be of one piece
+            text = np.repeat(np.arange(end - row), np.diff(heads))
+            good = text[:len(text) - length + 1] == text[length - 1:]
+            if length > 1:
+                breaks = np.searchsorted(np.flatnonzero(_BREAK[data]), spans[0])
+                good &= breaks[:len(good)] == breaks[length - 1:]
+                parts = _inside(bitmap, part_hash(*[words[k:] for k in range(length - 1)]))
+                good &= parts[:len(good)] & parts[1:]
+            at = np.flatnonzero(good)
+            used = np.zeros(len(words), bool)
+            for k in range(length):
+                used[at + k] = True
+            known, first, word = np.unique(words[used], return_index=True, return_inverse=True)
             if len(numbers) + len(known) > 1 << ID_BITS:
                 yield from runs(0)
-                numbers.clear(), texts.clear(), tries.clear()
-            ids = np.array([numbers.setdefault(w, len(numbers)) for w in known.tolist()], np.int64)
+                numbers, texts, tries = defaultdict(count().__next__), [], {}
+            before = len(numbers)
+            ids = np.fromiter(map(numbers.__getitem__, known.tolist()), np.int64, len(known))
             if length == 1:
-                body = data.tobytes()
-                texts += [None] * (len(numbers) - len(texts))
-                for i, a, n in zip(ids.tolist(), start[first].tolist(), size[first].tolist()):
-                    texts[i] = texts[i] or body[a:a + n].decode().translate(_LOWER)
-            text = np.repeat(np.arange(end - row), np.diff(heads))
-            breaks = np.searchsorted(np.flatnonzero(_BREAK[data]), start)
-            # the phrases by their first word; all words must be of one piece
-            count = max(0, len(words) - length + 1)
-            good = (text[:count] == text[length - 1:]) & (breaks[:count] == breaks[length - 1:])
-            parts = part_hash(*[words[k:] for k in range(length - 1)]) if length > 1 else words
-            good &= _inside(bitmap, parts[:count]) & _inside(bitmap, parts[length > 1:][:count])
-            phrases = np.zeros(count, np.int64)
+                new, body = first[ids >= before], data.tobytes().lower()  # of bytes, lower() changes A-Z only
+                texts += [body[a:a + n].decode() for a, n in zip(spans[0][new].tolist(), spans[1][new].tolist())]
+            numbered = np.zeros(len(words), np.int64)
+            numbered[used] = ids[word]
+            phrases = np.zeros(len(at), np.int64)
             for k in range(length):
-                phrases = phrases << ID_BITS | ids[word][k:k + count]
+                phrases = phrases << ID_BITS | numbered[at + k]
             names, lang = np.unique(langs[row:end].astype(str), return_inverse=True)
+            lang = lang[text[at]]
             for k, name in enumerate(names.tolist()):
-                mine = phrases[good & (lang[text[:count]] == k)]
+                mine = phrases[lang == k]
                 if len(mine):
                     tries.setdefault(name, Trie()).add(mine)
             if sum(trie.size for trie in tries.values()) > ENTRIES:
@@ -151,9 +161,6 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray | N
         yield from runs(0)
 
 
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-
-
 def part_hash(*words: np.ndarray) -> np.ndarray:
     """The hash by which the bitmap knows a word or a pair."""
     return words[0] if len(words) == 1 else wordhash.join_hashes(words[0][:len(words[1])], words[1])
@@ -177,9 +184,11 @@ def _bitmap(parts: DataFrame) -> np.ndarray:
 def _counts(docs: DataFrame, length: int, parts: DataFrame | None) -> DataFrame:
     """Occurrences of all phrases of ``length`` words that can be frequent."""
     bitmap = docs.sparkSession.sparkContext.broadcast(None if parts is None else _bitmap(parts))
-    runs = docs.mapInArrow(lambda batches: _runs(batches, length, bitmap.value), _RUN)
-    words = ["first", "second", "third"][:length]
-    return runs.groupBy("lang", *words).agg(F.sum("n").alias("n"), *([F.min("word").alias("word")] if length == 1 else []))
+    # a single word's text is a key beside its hash, as an aggregate of texts would have to sort
+    words = {1: ["first", "word"], 2: ["first", "second"], 3: ["first", "second", "third"]}[length]
+    runs = docs.mapInArrow(lambda batches: _runs(batches, length, bitmap.value), _RUN).select("lang", *words, "n")
+    # a run counts a phrase once, so there is hardly anything to combine before the shuffle
+    return runs.repartition("lang", *words).groupBy("lang", *words).agg(F.sum("n").alias("n"))
 
 
 def _of(counts: DataFrame, suffix: str, *names: str) -> DataFrame:

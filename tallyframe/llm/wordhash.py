@@ -74,12 +74,13 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLANK
     return starts, np.flatnonzero(ends) + 1 - starts, np.searchsorted(starts, offsets)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, blank: np.ndarray = _BLANK,
+               spans: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the offset of each text's first word.
 
-    With ``lower``, A-Z count as a-z.
+    With ``lower``, A-Z count as a-z.  ``spans`` are the result of ``word_spans``, if it is at hand.
     """
-    starts, lengths, texts = word_spans(data, offsets, blank)
+    starts, lengths, texts = spans or word_spans(data, offsets, blank)
     if not len(starts):
         return np.zeros(0, np.uint64), texts
     letters = data[~blank[data]]
