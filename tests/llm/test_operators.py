@@ -229,6 +229,29 @@ def test_long_lines_are_compared_in_linear_time(spark):
     assert [got[i]["n_removed"] for i in (1, 2, 3)] == [0, 1, 0]
 
 
+@pytest.mark.parametrize("n_words", [12, 150, 1200])
+def test_lines_of_any_length_are_judged_by_edit_distance(spark, n_words):
+    """A changed letter in every second word leaves no pair of words alike, but most of the letters."""
+    line = " ".join(f"word{k % 10}abc" for k in range(n_words))
+    changed, other = (" ".join(w[:-n] + "x" * n if k % 2 else w for k, w in enumerate(line.split())) for n in (1, 6))
+    pairs = spark.createDataFrame([(1, 2, len(line), len(line), line, changed), (1, 3, len(line), len(line), line, other)],
+                                  "a bigint, b bigint, length_a int, length_b int, line_a string, line_b string")
+    assert [tuple(r) for r in line_dedup._confirmed(pairs).collect()] == [(1, 2)]
+
+
+def test_edit_distance_of_long_lines():
+    pick = random.Random(4)
+    for _ in range(300):
+        a, b = ("".join(pick.choices("ab c", k=pick.randint(100, 220))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
+        assert line_dedup.edit_distance(a, b, 220) == row[-1]
+        assert line_dedup.edit_distance(a, b, row[-1] - 1) == -1
+
+
 def test_edit_distance_leaves_out_common_words(spark):
     pairs = [("a b c", "a x c"), ("p s", "p x s"), ("s", "x s"), ("a a", "a a a"), ("one two", "two one"), ("abc", "xbc")]
     df = spark.createDataFrame([(n, n, 9, *p) for n, p in enumerate(pairs)], "a bigint, b bigint, most int, line_a string, line_b string")
