@@ -31,8 +31,13 @@ def explode_words(lines: DataFrame, keep: tuple[str, ...] = (), text: str = "lin
 
 
 def count_words(lines: DataFrame, by: tuple[str, ...] = (), text: str = "line") -> DataFrame:
-    """Occurrences per distinct word (and per ``by`` columns), case-sensitive."""
-    return aggregate.count_by(explode_words(lines, keep=by, text=text), [*by, "word"])
+    """Occurrences per distinct word (and per ``by`` columns), case-sensitive.
+
+    Words per ``by`` columns rarely repeat within the part of the lines that one task reads, so they are
+    counted after the shuffle only.  Counting before it too would keep most words of that part in memory.
+    """
+    words = explode_words(lines, keep=by, text=text)
+    return aggregate.count_by(words.repartition(*by, "word") if by else words, [*by, "word"])
 
 
 def bucket_words_by_frequency(lines: DataFrame, text: str = "line") -> DataFrame:

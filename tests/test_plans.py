@@ -45,6 +45,13 @@ def test_word_counts_shuffle_once(spark, data_root):
     assert text.count("Exchange") == 1
 
 
+def test_words_per_document_are_counted_after_the_shuffle_only(spark, data_root):
+    """Before it, a task would hold nearly every word of its lines in memory."""
+    text = plan_text(words.word_counts_by_document(spark, f"{data_root}/sf0.01"))
+    assert text.count("Exchange") == 1
+    assert "Aggregate" in text.split("Exchange")[0] and "Aggregate" not in text.split("Exchange")[1]
+
+
 PURE = [words.word_counts, words.top_words, words.approx_word_frequencies, words.approx_heavy_words,
         toronto.toronto_cases_by_area, ontario.city_share_of_total, ontario.ontario_case_dashboard,
         ontario.ontario_outcome_share_by_age_group, players.nationality_value_share, players.valuation_ranking,
