@@ -239,6 +239,17 @@ def test_lines_of_any_length_are_judged_by_edit_distance(spark, n_words):
     assert [tuple(r) for r in line_dedup._confirmed(pairs).collect()] == [(1, 2)]
 
 
+def test_changed_lines_are_confirmed_within_sql(spark, monkeypatch):
+    """Long lines too: two words inserted apart from each other, which replacing words in place does not explain."""
+    monkeypatch.setattr(line_dedup.F, "udf", None)
+    words = [f"w{i * i % 997}x{i}" for i in range(900)]
+    line, changed, other = (" ".join(w) for w in (words, words[:200] + ["one"] + words[200:700] + ["two"] + words[700:], words[::-1]))
+    pairs = spark.createDataFrame([(1, 2, len(line), len(changed), line, changed), (1, 3, len(line), len(other), line, other)],
+                                  "a bigint, b bigint, length_a int, length_b int, line_a string, line_b string")
+    assert len(line) > 4000
+    assert [tuple(r) for r in line_dedup._confirmed(pairs).collect()] == [(1, 2)]
+
+
 def test_edit_distance_of_long_lines():
     pick = random.Random(4)
     for _ in range(300):
